@@ -204,14 +204,30 @@ def infer_types(classified: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def file_name_of(path: Column) -> Column:
+    """Export file name of a landed file path: its own name, or the value of a
+    ``file_name=<name>`` folder it was landed under."""
+    decoded = F.url_decode(path)
+    in_folder = F.regexp_extract(decoded, r"file_name=([^/]+)/[^/]+$", 1)
+    own = F.regexp_extract(decoded, r"([^/]+)$", 1)
+    return F.when(in_folder != "", in_folder).otherwise(own)
+
+
+def whole_files_to_lines(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (``value``) -> physical lines (``file_name, line_no, line``).
+
+    A final line feed ends the last line rather than starting an empty one.
+    """
+    named = files.select(file_name_of(F.input_file_name()).alias("file_name"),
+                         F.regexp_replace("value", "\n\\z", "").alias("value"))
+    return (named.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
 def read_export_files(spark, path: str) -> DataFrame:
     """Read landed export files as physical lines (``file_name, line_no, line``).
 
     Each file is read whole and split at line feeds, so line numbers follow the file;
     a file is the unit of arrival and stays one task's work.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.col("value"))
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return whole_files_to_lines(spark.read.text(path, wholetext=True))
