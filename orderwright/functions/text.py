@@ -21,9 +21,14 @@ def null_if_token(c: Column | str, tokens: Sequence[str]) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast("string")).otherwise(col)
 
 
+# Empty or only white space: ASCII controls \t \n \v \f \r and Unicode space separators.
+BLANK_PATTERN = r"^[\t\n\x0B\f\r\p{Z}]*$"
+
+
 def is_blank(c: Column | str) -> Column:
-    """True for text that is empty or only white space (null stays unknown)."""
-    return F.regexp_like(_col(c), F.lit(r"^(?U)\s*$"))
+    """True for text that is empty or only white space, ASCII or Unicode separators
+    (null stays unknown)."""
+    return F.regexp_like(_col(c), F.lit(BLANK_PATTERN))
 
 
 _SPACE_RUN = re.compile(r"\s+")
