@@ -64,7 +64,8 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
     in every ``compare`` column (null equal to null) changes nothing; otherwise it
     closes that version at its time and opens a new current version. Keys missing from
     the changes stay as they are; closed history rows pass through untouched. A change
-    not later than the current version it would close fails the job.
+    earlier than the current version, or one at the same time with other values, fails
+    the job; re-applying changes already applied leaves the dimension as it is.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     base = [c for c in dim.columns if c not in (IS_CURRENT, EFFECTIVE_TS, EXPIRY_TS)]
@@ -82,12 +83,14 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
     prev_origin = F.lag(_ORIGIN).over(by_key)
     first = F.row_number().over(by_key) == 1
     change, existing = F.col(_ORIGIN) == 1, F.col(_ORIGIN) == 0
+    same_as_prev = same_values(compare, prev)
     same_time = prev_time == F.col(_TIME)
-    # A change at the time of the version it would close, two changes of one key at one
-    # time, or a change earlier than the current version are all out of order.
-    out_of_order = ((change & same_time) | (existing & (prev_origin == 1)))
+    # Out of order: a change at the time of the version before it but with other values
+    # (two versions would start at one instant), or a change earlier than the current
+    # version. Re-applying a batch that was already applied changes nothing.
+    out_of_order = ((change & same_time & ~same_as_prev) | (existing & (prev_origin == 1)))
     flagged = seq.withColumns({
-        "__keep": first | ~same_values(compare, prev),
+        "__keep": first | ~same_as_prev,
         "__bad": F.coalesce(out_of_order, F.lit(False)),
     })
     kept = flagged.where(F.when(F.col("__bad"), F.raise_error(F.lit(
