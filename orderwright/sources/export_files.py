@@ -214,12 +214,14 @@ def file_name_of(path: Column) -> Column:
 
 
 def whole_files_to_lines(files: DataFrame) -> DataFrame:
-    """Whole-file text rows (``value``) -> physical lines (``file_name, line_no, line``).
+    """Whole landed files (``path``, binary ``content``) -> physical lines
+    (``file_name, line_no, line``).
 
-    A final line feed ends the last line rather than starting an empty one.
+    Content is decoded as UTF-8 and split at line feeds, so line numbers follow the
+    file; a final line feed ends the last line rather than starting an empty one.
     """
-    named = files.select(file_name_of(F.input_file_name()).alias("file_name"),
-                         F.regexp_replace("value", "\n\\z", "").alias("value"))
+    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\n\\z", "")
+    named = files.select(file_name_of(F.col("path")).alias("file_name"), text.alias("value"))
     return (named.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
@@ -227,7 +229,8 @@ def whole_files_to_lines(files: DataFrame) -> DataFrame:
 def read_export_files(spark, path: str) -> DataFrame:
     """Read landed export files as physical lines (``file_name, line_no, line``).
 
-    Each file is read whole and split at line feeds, so line numbers follow the file;
-    a file is the unit of arrival and stays one task's work.
+    Each file is read whole (the binary-file source never splits a file), so line
+    numbers follow the file; a file is the unit of arrival and one task's work.
     """
-    return whole_files_to_lines(spark.read.text(path, wholetext=True))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return whole_files_to_lines(files.select("path", "content"))

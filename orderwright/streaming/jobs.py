@@ -10,6 +10,7 @@ into micro-batches, and a replayed batch never counts twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwright.functions.dates import parse_export_time
@@ -26,6 +27,14 @@ from orderwright.schemas import (
 from orderwright.sources import export_files as ef
 from orderwright.streaming.sinks import batch_writer, read_batches, write_batch
 
+# Columns of Spark's binary-file source: one row per whole file.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 # A state store that keeps per-order state on local disk instead of the executor heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -212,11 +221,11 @@ def status_counts_per_day(spark: SparkSession, out: str) -> DataFrame:
 def run_export_ingest(spark: SparkSession, landing: str, checkpoint: str, out: str,
                       max_files: int | None = 1) -> None:
     """Ingest arriving export files: valid lines and quarantined records per micro-batch."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    files = reader.text(landing)
-    lines = ef.whole_files_to_lines(files)
+    files = reader.load(landing)
+    lines = ef.whole_files_to_lines(files.select("path", "content"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         classified = ef.parse_export_lines(batch).persist()
