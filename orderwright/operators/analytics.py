@@ -21,16 +21,19 @@ def identity_edges(orders: DataFrame) -> DataFrame:
     return phone.unionByName(email).distinct()
 
 
-def connected_orders(orders: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_orders(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Connected components of orders linked through shared identifiers.
 
-    Min-label propagation on the order-identifier graph: each identifier takes the
-    smallest label among its orders, each order the smallest label among its
-    identifiers, until no label changes. Both steps are aggregations (partial
-    aggregation absorbs a hot identifier); each round's labels are checkpointed to the
-    shared checkpoint folder so the plan stays one round deep. Returns
-    ``source_order_id, cluster_id`` where ``cluster_id`` is the smallest order id of the
-    component; orders without links are their own component.
+    Min-label propagation on the order-identifier graph with pointer jumping: each
+    round, every identifier takes the smallest label among its orders, every order the
+    smallest label among its identifiers, and then the label of its label (labels are
+    order ids of the same component, so this halves chains and convergence takes a
+    logarithmic number of rounds in the component diameter). All steps are
+    aggregations or equi-joins: partial aggregation absorbs a hot identifier and
+    adaptive execution splits the skewed join partition of a large component. Each
+    round's labels are checkpointed to the shared checkpoint folder so the plan stays
+    one round deep. Returns ``source_order_id, cluster_id`` where ``cluster_id`` is the
+    smallest order id of the component; unlinked orders are their own component.
     """
     edges = identity_edges(orders).persist()
     labels = orders.select(F.col(ORDER_KEY).alias("node"), F.col(ORDER_KEY).alias("label"))
@@ -40,10 +43,14 @@ def connected_orders(orders: DataFrame, max_rounds: int = 100) -> DataFrame:
                        .groupBy("ident").agg(F.min("label").alias("ilabel")))
         via_ident = (edges.join(ident_label, "ident")
                      .groupBy("node").agg(F.min("ilabel").alias("best")))
-        updated = (labels.join(via_ident, "node", "left")
-                   .select("node", F.least("label", F.coalesce("best", "label")).alias("label"),
-                           (F.col("best") < F.col("label")).alias("__moved")))
-        updated = updated.checkpoint()
+        step = labels.join(via_ident, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("best", "label")).alias("next"))
+        hop = step.select(F.col("node").alias("hop_node"), F.col("next").alias("hop_label"))
+        jumped = (step.join(hop, step["next"] == hop["hop_node"], "left")
+                  .select("node", F.least("next", F.coalesce("hop_label", "next")).alias("next"),
+                          "label"))
+        updated = jumped.select("node", F.col("next").alias("label"),
+                                (F.col("next") < F.col("label")).alias("__moved")).checkpoint()
         moved = updated.where(F.col("__moved")).limit(1).count()
         labels = updated.select("node", "label")
         if moved == 0:

@@ -8,7 +8,9 @@ A merge is one full outer join of target and source on the key:
 
 Null keys never match. Rows with a null key are routed around the join (as
 target-only or source-only rows) so they cannot pile up in the one reducer that
-``hash(null)`` selects. The source is partitioned by key once to count its rows per
+``hash(null)`` selects; a side whose schema rules out null keys skips that branch, and
+for Parquet tables the branch's ``IS NULL`` filter is pushed into the scan, where row
+groups without nulls are skipped. The source is partitioned by key once to count its rows per
 key; the join reuses that partitioning, so the check costs no extra shuffle. A target
 row matching several source rows fails the job when the result is computed.
 """
@@ -53,7 +55,8 @@ def _value(v: Any, dtype) -> Column:
 def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
           when_matched: str | Mapping[str, Any] | None = UPDATE_ALL,
           when_not_matched: str | Mapping[str, Any] | None = INSERT_ALL,
-          when_not_matched_by_source: str = KEEP) -> DataFrame:
+          when_not_matched_by_source: str = KEEP,
+          null_keys: bool | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` on key column(s) ``on``; returns the new target.
 
     ``when_matched``: ``"update_all"`` (take every source value), a mapping of column
@@ -62,6 +65,9 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     or ``None`` (insert nothing). ``when_not_matched_by_source``: ``"keep"`` or
     ``"delete"``. Assignment values may be literals or Columns over the output names.
     The source must hold all target columns for ``update_all`` / ``insert_all``.
+    ``null_keys``: whether either side may hold null keys (default: as the schemas say);
+    pass False when the inputs rule them out, which saves re-reading them for the
+    null-key rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     cols = target.columns
@@ -126,10 +132,15 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     merged = rows.select(*out)
 
     # Null-key rows never match: target ones are target-only, source ones source-only.
+    # A side whose key columns cannot be null (by its schema) needs no such branch.
     parts = [merged]
-    if when_not_matched_by_source == KEEP:
+    t_nullable = any(target.schema[k].nullable for k in keys) if null_keys is None else null_keys
+    s_nullable = any(source.schema[k].nullable for k in keys) if null_keys is None else null_keys
+    if when_not_matched_by_source == KEEP and t_nullable:
         parts.append(target.where(~key_ok_t))
-    if when_not_matched == INSERT_ALL:
+    if not s_nullable:
+        pass
+    elif when_not_matched == INSERT_ALL:
         parts.append(source.where(~key_ok_s).select(
             *[F.col(c) if c in src_cols else F.lit(None).cast(schema[c].dataType).alias(c)
               for c in cols]))
@@ -143,23 +154,26 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     return result
 
 
-def merge_sync(target: DataFrame, source: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def merge_sync(target: DataFrame, source: DataFrame, on: str | Sequence[str],
+               null_keys: bool | None = None) -> DataFrame:
     """Update matched rows, insert new ones, delete target rows missing from the source."""
     return merge(target, source, on, when_matched=UPDATE_ALL, when_not_matched=INSERT_ALL,
-                 when_not_matched_by_source=DELETE)
+                 when_not_matched_by_source=DELETE, null_keys=null_keys)
 
 
 def merge_assign(target: DataFrame, source: DataFrame, on: str | Sequence[str],
-                 update: Mapping[str, Any], insert: Mapping[str, Any]) -> DataFrame:
+                 update: Mapping[str, Any], insert: Mapping[str, Any],
+                 null_keys: bool | None = None) -> DataFrame:
     """Assign ``update`` values on matched rows and insert rows holding only ``insert`` values."""
     return merge(target, source, on, when_matched=dict(update), when_not_matched=dict(insert),
-                 when_not_matched_by_source=KEEP)
+                 when_not_matched_by_source=KEEP, null_keys=null_keys)
 
 
-def upsert(target: DataFrame, source: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, on: str | Sequence[str],
+           null_keys: bool | None = None) -> DataFrame:
     """Type 1 change: overwrite matched rows, insert new ones, keep all others."""
     return merge(target, source, on, when_matched=UPDATE_ALL, when_not_matched=INSERT_ALL,
-                 when_not_matched_by_source=KEEP)
+                 when_not_matched_by_source=KEEP, null_keys=null_keys)
 
 
 def diff_rows(old: DataFrame, new: DataFrame, on: str) -> DataFrame:

@@ -16,6 +16,9 @@ from orderwright.sources.tables import read_order_updates
 
 MERGED_AT = "2023-09-16 08:00"
 
+# Whether order tables can hold a null order key: never, cleaning drops such lines.
+ORDER_NULL_KEYS = False
+
 
 def latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current order row per order from its most recent export (the merge source)."""
@@ -41,25 +44,28 @@ def merge_sync_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update matched orders, insert new ones, delete orders the latest updates lack."""
     source = latest_updates(spark, data_dir)
     return _merge_and_save(spark, data_dir, "merge_sync_updates",
-                           lambda target: merge_sync(target, source, ORDER_KEY))
+                           lambda target: merge_sync(target, source, ORDER_KEY,
+                                                        null_keys=ORDER_NULL_KEYS))
 
 
 def scd1_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1: overwrite changed orders with their latest values, insert new ones, keep others."""
     source = latest_updates(spark, data_dir)
     return _merge_and_save(spark, data_dir, "scd1_upsert_updates",
-                           lambda target: upsert(target, source, ORDER_KEY))
+                           lambda target: upsert(target, source, ORDER_KEY,
+                                                    null_keys=ORDER_NULL_KEYS))
 
 
 def merge_assign_refund(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched orders become 'No refund'; each new order adds a 'Loading...' placeholder row."""
     return merge_assign(order_table(spark, data_dir), latest_updates(spark, data_dir), ORDER_KEY,
                         update={"Refund_status": NO_REFUND},
-                        insert={"Refund_status": REFUND_LOADING})
+                        insert={"Refund_status": REFUND_LOADING},
+                        null_keys=ORDER_NULL_KEYS)
 
 
 def merge_sync_full_source(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Synchronise a two-order sample with the whole order table as source."""
     orders = order_table(spark, data_dir)
     sample = random_rows(orders, 2, seed=seed, key=ORDER_KEY)
-    return merge_sync(sample, orders, ORDER_KEY)
+    return merge_sync(sample, orders, ORDER_KEY, null_keys=ORDER_NULL_KEYS)

@@ -15,7 +15,9 @@ def build_session(master: str = "local[*]", app_name: str = "orderwright",
     """Create (or reuse) a session configured for the order jobs.
 
     Adaptive execution stays on so shuffle partitions coalesce and skewed joins split at
-    run time; the session zone is pinned to UTC.
+    run time. Broadcast joins are chosen only by adaptive execution, from the measured
+    size of a finished shuffle stage, never from plan-time estimates (which can be far
+    off after aggregations and filters). The session zone is pinned to UTC.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -23,6 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "orderwright",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.sql.session.timeZone", JOB_TIME_ZONE)
         .config("spark.ui.enabled", "false")
     )
