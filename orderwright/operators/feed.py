@@ -1,7 +1,9 @@
 """Change-feed operators over the daily exports (``order_updates``).
 
-Every operator partitions the feed by order number once; windows and aggregations
-that follow on the same key reuse that partitioning instead of shuffling again.
+Rows are first reduced per (order, export) by aggregations that combine within each
+task before the shuffle; windows then run over one row per export of an order, never
+over all rows of an order, so an order holding a large share of rows cannot stall one
+task.
 """
 
 from __future__ import annotations
@@ -11,27 +13,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from orderwright.functions.dates import parse_export_time
-from orderwright.operators.cleaning import required_present
 from orderwright.operators.rollup import clean_orders
-from orderwright.schemas import EXPORT_TIME, ORDER_KEY_LINE
+from orderwright.schemas import EXPORT_TIME, ORDER_COLUMNS, ORDER_KEY, ORDER_KEY_LINE
 
 
 def latest_export_rows(updates: DataFrame, key: str = ORDER_KEY_LINE,
                        time_col: str = EXPORT_TIME) -> DataFrame:
-    """Rows carried by the latest export of each key (all of them, repeats and conflicts included)."""
-    latest = F.max(time_col).over(Window.partitionBy(key))
-    return (updates.withColumn("__latest", latest)
-            .where(F.col(time_col) == F.col("__latest")).drop("__latest"))
+    """Rows carried by the latest export of each key (all of them, repeats and conflicts included).
+
+    The latest export per key is an aggregation (combined per task before the shuffle),
+    joined back on (key, export time); adaptive execution splits the join partition of a
+    key that holds a large share of the rows.
+    """
+    latest = updates.groupBy(key).agg(F.max(time_col).alias(time_col))
+    return updates.join(latest, [key, time_col], "left_semi")
 
 
-def latest_order_updates(updates: DataFrame) -> DataFrame:
+def latest_order_updates(updates: DataFrame, keep_export_time: bool = False) -> DataFrame:
     """One current order row per order, rolled up from its most recent export.
 
     Lines missing a required field are dropped first; the export time alone decides
-    which rows are latest (a late row in the latest export still wins).
+    which rows are latest (a late row in the latest export still wins). Each export is
+    rolled up per order (partially aggregated), then the latest export's roll-up is kept
+    per order, so no step holds one order's rows in a single group. With
+    ``keep_export_time`` the export time follows the 36 order columns.
     """
-    kept = updates.where(required_present())
-    return clean_orders(latest_export_rows(kept))
+    per_export = clean_orders(updates, extra_keys=[EXPORT_TIME])
+    kept = ORDER_COLUMNS + ([EXPORT_TIME] if keep_export_time else [])
+    latest = per_export.groupBy(ORDER_KEY).agg(
+        F.max_by(F.struct(*kept), F.col(EXPORT_TIME)).alias("__row"))
+    return latest.select("__row.*")
 
 
 def export_batches(updates: DataFrame) -> DataFrame:
@@ -47,16 +58,19 @@ def late_updates(updates: DataFrame, key: str = ORDER_KEY_LINE,
     """Rows that arrive after a newer state of the same order was already exported.
 
     ``newest_seen`` is the latest event time among the order's rows in strictly earlier
-    exports (a range frame ending one microsecond before the row's export).
+    exports. Event times are first reduced to one maximum per (order, export) - an
+    aggregation combined per task - so the per-order window runs over one row per
+    export, and rows find their ``newest_seen`` by an equi-join on (order, export).
     """
-    event = parse_export_time(event_col)
-    earlier = (Window.partitionBy(key).orderBy(F.unix_micros(F.col(time_col)))
-               .rangeBetween(Window.unboundedPreceding, -1))
     rows = (updates.where(F.col(key).isNotNull())
-            .withColumn("updated_at", event)
-            .withColumn("newest_seen", F.max("updated_at").over(earlier)))
-    return (rows.where(F.col("updated_at").isNotNull()
-                       & (F.col("newest_seen") > F.col("updated_at")))
+            .withColumn("updated_at", parse_export_time(event_col)))
+    per_export = rows.groupBy(key, time_col).agg(F.max("updated_at").alias("__emax"))
+    earlier = (Window.partitionBy(key).orderBy(time_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    seen = per_export.withColumn("newest_seen", F.max("__emax").over(earlier)).drop("__emax")
+    return (rows.where(F.col("updated_at").isNotNull())
+            .join(seen, [key, time_col])
+            .where(F.col("newest_seen") > F.col("updated_at"))
             .select("orderItemId", key, time_col, "updated_at", "newest_seen"))
 
 
@@ -66,11 +80,10 @@ def status_transitions(updates: DataFrame, key: str = ORDER_KEY_LINE,
 
     An order's status in one export is the maximum non-null status of its rows there;
     consecutive exports with different statuses (null equal to null) make one move.
-    The feed is hash-partitioned by order once: the per-export aggregation and the
-    per-order window both run on that partitioning.
+    The per-export statuses come from an aggregation combined per task before the
+    shuffle, so the per-order window sees one row per export.
     """
     per_export = (updates.where(F.col(key).isNotNull())
-                  .repartition(F.col(key))
                   .groupBy(key, time_col).agg(F.max(status_col).alias("__status")))
     order = Window.partitionBy(key).orderBy(time_col)
     moves = (per_export

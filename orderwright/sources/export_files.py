@@ -9,11 +9,11 @@ Everything runs on the JVM:
 
 1. Each line gets its quote-state transition: does it end inside a quoted field when
    it starts outside one, and when it starts inside one (two regular expressions).
-2. Per file, ordered by line number, a running composition of those transitions gives
-   the state at each line start (a line starting outside quotes starts a record).
-   Transitions are identity, negation or a constant, so the composition is the last
-   constant seen combined with the parity of negations after it - plain running
-   window aggregates, one sort per file.
+2. A running composition of those transitions gives the state at each line start (a
+   line starting outside quotes starts a record). Transitions are identity, negation or
+   a constant, so a composition is the last constant seen combined with the parity of
+   negations after it - plain running window aggregates. The scan is two-level (per
+   chunk of lines, then per file over chunk summaries), so no file is one task's work.
 3. Lines are grouped into records and each record is split into fields by regex.
 
 A record is valid with exactly 24 fields whose integer columns are empty or a signed
@@ -49,14 +49,6 @@ _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _BLANK = r"^\s*\z"
 
 
-def clean_physical_lines(lines: DataFrame) -> DataFrame:
-    """Drop a byte-order mark at the start of a file and one carriage return ending any line."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    first = F.col("line_no") == F.min("line_no").over(Window.partitionBy("file_name"))
-    text = F.when(first, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return lines.withColumn("line", text)
-
-
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_ITEM), 1)
 
@@ -69,58 +61,116 @@ def _unquote(raw: Column) -> Column:
                   F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), tail)).otherwise(raw)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Physical lines -> records: ``file_name, record_no, first_line, text, closed``.
+# Lines per chunk of the parallel scan: the per-line work runs per (file, chunk), so a
+# single very large file is spread over many tasks.
+CHUNK_LINES = 65_536
+
+
+def clean_physical_lines(lines: DataFrame) -> DataFrame:
+    """Drop one carriage return ending any line (the byte-order mark is handled with the
+    file's first line in :func:`assemble_records`)."""
+    return lines.withColumn("line", F.regexp_replace(F.col("line"), "\r$", ""))
 
-    ``closed`` is false only for a record whose quoted field never ends (the file ran
-    out inside quotes). One sort per file; records group contiguous lines.
+
+def _with_prefix(df: DataFrame, a: str, b: str, window: Window, x: str, y: str) -> DataFrame:
+    """Add ``x`` / ``y``: the composition of the transitions of all earlier rows in ``window``.
+
+    A transition maps the state at a row's start (inside quotes or not) to the state at
+    its end; columns ``a`` / ``b`` hold its results from outside / inside. Each
+    transition is the identity, a negation or a constant, so the composition of the
+    earlier rows is fixed by the last constant among them and the parity of the
+    negations after it: ``x`` / ``y`` are its results for a start outside / inside.
+    """
+    is_const = F.col(a) == F.col(b)
+    is_neg = F.col(a) & ~F.col(b)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    upto = window.rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.withColumn("__negs_upto", F.sum(is_neg.cast("int")).over(upto))
+    staged = staged.withColumns({
+        "__negs_before": F.col("__negs_upto") - is_neg.cast("int"),
+        "__const_val": F.last(F.when(is_const, F.col(a)), ignorenulls=True).over(before),
+        "__negs_at_const": F.last(F.when(is_const, F.col("__negs_upto")),
+                                  ignorenulls=True).over(before),
+    })
+    odd_since_const = ((F.col("__negs_before") - F.coalesce("__negs_at_const", F.lit(0))) % 2) == 1
+    odd_all = (F.col("__negs_before") % 2) == 1
+    const_out = F.col("__const_val") != odd_since_const
+    has_const = F.col("__const_val").isNotNull()
+    return staged.withColumns({
+        x: F.when(has_const, const_out).otherwise(odd_all),
+        y: F.when(has_const, const_out).otherwise(~odd_all),
+    }).drop("__negs_upto", "__negs_before", "__const_val", "__negs_at_const")
+
+
+def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Physical lines -> records: ``file_name, first_line, text, closed, is_first``.
+
+    A line starts a record when it starts outside quotes. The state at each line start
+    comes from a two-level scan: per (file, chunk) window over lines for the composition
+    of the earlier lines of the chunk (both possible chunk-start states), then a per-file
+    window over the chunk summaries (one row per chunk) for each chunk's start state,
+    joined back to the lines on (file, chunk). ``closed`` is false only for a record
+    whose quoted field never ends (the file ran out inside quotes); ``is_first`` marks
+    the record at the file's first line, where a byte-order mark is removed.
     """
     cleaned = clean_physical_lines(lines)
-    ends_inside_from_out = ~F.col("line").rlike(_CLOSED_FROM_OUTSIDE)
-    ends_inside_from_in = ~F.col("line").rlike(_CLOSED_FROM_INSIDE)
     kinds = cleaned.select(
         "file_name", "line_no", "line",
-        ends_inside_from_out.alias("__a"), ends_inside_from_in.alias("__b"))
-    is_const = F.col("__a") == F.col("__b")
-    is_neg = F.col("__a") & ~F.col("__b")
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    negs_upto = F.sum(is_neg.cast("int")).over(upto)
-    staged = kinds.withColumns({
-        "__negs": negs_upto,
-        "__const_val": F.last(F.when(is_const, F.col("__a")), ignorenulls=True).over(before),
+        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("__chunk"),
+        (~F.col("line").rlike(_CLOSED_FROM_OUTSIDE)).alias("__a"),
+        (~F.col("line").rlike(_CLOSED_FROM_INSIDE)).alias("__b"))
+    in_chunk = Window.partitionBy("file_name", "__chunk").orderBy("line_no")
+    local = _with_prefix(kinds, "__a", "__b", in_chunk, "__x", "__y")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    local = local.withColumns({
+        # Latest record start so far in the chunk, for either chunk-start state.
+        "__first_f": F.max(F.when(~F.col("__x"), F.col("line_no"))).over(upto),
+        "__first_t": F.max(F.when(~F.col("__y"), F.col("line_no"))).over(upto),
     })
-    staged = staged.withColumn(
-        "__negs_at_const",
-        F.last(F.when(is_const, F.col("__negs")), ignorenulls=True).over(before))
-    negs_before = F.col("__negs") - is_neg.cast("int")
-    flips = negs_before - F.coalesce(F.col("__negs_at_const"), F.lit(0))
-    start_inside = F.coalesce(F.col("__const_val"), F.lit(False)) != ((flips % 2) == 1)
-    end_inside = F.when(start_inside, F.col("__b")).otherwise(F.col("__a"))
-    marked = staged.withColumns({"__start_inside": start_inside, "__end_inside": end_inside})
-    marked = marked.withColumn(
-        "record_no", F.sum((~F.col("__start_inside")).cast("int")).over(upto))
-    # A file that starts inside quotes cannot happen (state starts outside), so
-    # record_no >= 1 on every line.
-    records = marked.groupBy("file_name", "record_no").agg(
-        F.min("line_no").alias("first_line"),
+    last = F.max_by(F.struct("__x", "__y", "__a", "__b", "__first_f", "__first_t"),
+                    F.col("line_no"))
+    chunks = local.groupBy("file_name", "__chunk").agg(
+        last.alias("__last"), F.min("line_no").alias("__chunk_min"))
+    # Whole-chunk transition: the last line's transition after the earlier lines'.
+    cx = F.when(F.col("__last.__x"), F.col("__last.__b")).otherwise(F.col("__last.__a"))
+    cy = F.when(F.col("__last.__y"), F.col("__last.__b")).otherwise(F.col("__last.__a"))
+    chunks = chunks.withColumns({"__ca": cx, "__cb": cy})
+    by_chunk = Window.partitionBy("file_name").orderBy("__chunk")
+    chunks = _with_prefix(chunks, "__ca", "__cb", by_chunk, "__start_inside", "__unused")
+    last_start = F.when(F.col("__start_inside"), F.col("__last.__first_t")) \
+        .otherwise(F.col("__last.__first_f"))
+    prior = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("__last_start", last_start).withColumns({
+        "__carry": F.max("__last_start").over(prior),
+        "__file_first": F.min("__chunk_min").over(Window.partitionBy("file_name")),
+    }).select("file_name", "__chunk", "__start_inside", "__carry", "__file_first")
+
+    joined = local.join(chunks, ["file_name", "__chunk"])
+    start_inside = F.when(F.col("__start_inside"), F.col("__y")).otherwise(F.col("__x"))
+    local_first = F.when(F.col("__start_inside"), F.col("__first_t")).otherwise(F.col("__first_f"))
+    is_file_first = F.col("line_no") == F.col("__file_first")
+    marked = joined.select(
+        "file_name", "line_no",
+        F.when(is_file_first, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
+        .alias("line"),
+        F.when(start_inside, F.col("__b")).otherwise(F.col("__a")).alias("__end_inside"),
+        F.coalesce(local_first, F.col("__carry")).alias("first_line"),
+        is_file_first.alias("__is_file_first"))
+    records = marked.groupBy("file_name", "first_line").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                 lambda x: x["line"]), "\n").alias("text"),
+                                 lambda r: r["line"]), "\n").alias("text"),
         F.max_by(F.col("__end_inside"), F.col("line_no")).alias("__open"),
+        F.bool_or("__is_file_first").alias("is_first"),
     )
-    return records.select("file_name", "record_no", "first_line", "text",
-                          (~F.col("__open")).alias("closed"))
+    return records.select("file_name", "first_line", "text",
+                          (~F.col("__open")).alias("closed"), "is_first")
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``kind`` ('blank', 'header', 'valid', 'invalid'), ``is_first`` and the raw fields."""
+    """Add ``kind`` ('blank', 'header', 'valid', 'invalid') and the raw fields."""
     fields = F.transform(_raw_fields(F.col("text")), _unquote)
-    first_record = F.col("record_no") == F.min("record_no").over(Window.partitionBy("file_name"))
-    parsed = records.withColumns({
-        "fields": F.when(F.col("closed") & F.col("text").rlike(_CLOSED_FROM_OUTSIDE), fields),
-        "is_first": first_record,
-    })
+    parsed = records.withColumn(
+        "fields", F.when(F.col("closed") & F.col("text").rlike(_CLOSED_FROM_OUTSIDE), fields))
     ints_ok = F.lit(True)
     for name in INTEGER_COLUMNS:
         v = F.try_element_at(F.col("fields"), F.lit(ORDER_LINE_COLUMNS.index(name) + 1))
@@ -151,9 +201,9 @@ def quarantined(classified: DataFrame) -> DataFrame:
             .select("file_name", F.col("first_line").alias("line_no"), F.col("text").alias("raw")))
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Classified records of the given physical lines (see :func:`classify_records`)."""
-    return classify_records(assemble_records(lines))
+    return classify_records(assemble_records(lines, chunk_lines))
 
 
 def file_report(classified: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderwright.functions.dates import parse_export_time
 from orderwright.operators import feed, scd
-from orderwright.operators.cleaning import prepare_lines, required_present
-from orderwright.operators.rollup import clean_orders, finish_orders, rollup_orders
+from orderwright.operators.cleaning import prepare_lines
+from orderwright.operators.rollup import finish_orders, rollup_orders
 from orderwright.schemas import (
     EXPORT_TIME,
     ORDER_COLUMNS,
@@ -87,8 +87,7 @@ def rolled_order_table(spark: SparkSession, out: str) -> DataFrame:
 # --- type 1 upserts from the daily exports -------------------------------------------
 
 def _latest_export_orders(batch: DataFrame) -> DataFrame:
-    kept = batch.where(required_present())
-    return clean_orders(feed.latest_export_rows(kept), extra_keys=[EXPORT_TIME])
+    return feed.latest_order_updates(batch, keep_export_time=True)
 
 
 def run_update_upserts(spark: SparkSession, updates_path: str, checkpoint: str, out: str,

@@ -95,8 +95,9 @@ def classify(text: str, closed: bool) -> str:
     return "valid"
 
 
-@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
-def test_export_records_match_sequential_parser(spark, request, folder):
+@pytest.mark.parametrize("folder,chunk", [("sf001", 65_536), ("sf01", 65_536), ("odd", 65_536),
+                                          ("sf01", 7), ("odd", 64)])
+def test_export_records_match_sequential_parser(spark, request, folder, chunk):
     data_dir = request.getfixturevalue(folder)
     raw = read_export_lines(spark, data_dir).toPandas().sort_values(["file_name", "line_no"])
     expected = []
@@ -105,7 +106,7 @@ def test_export_records_match_sequential_parser(spark, request, folder):
             kind = classify(text, closed)
             fields = tuple(split_fields(text)) if kind == "valid" else None
             expected.append((name, text, kind, fields))
-    got = ef.parse_export_lines(read_export_lines(spark, data_dir)).select(
+    got = ef.parse_export_lines(read_export_lines(spark, data_dir), chunk).select(
         "file_name", "text", "kind", "fields").collect()
     got = [(r.file_name, r.text, r.kind, tuple(r.fields) if r.kind == "valid" else None)
            for r in got]
