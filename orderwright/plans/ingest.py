@@ -9,14 +9,14 @@ from orderwright.sources import export_files as ef
 from orderwright.sources.tables import read_export_lines
 
 
-def ingest_into(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Parse the export files, append valid lines to ``folder/order_lines`` and invalid
-    records to ``folder/quarantine``, and write the per-file audit report beside them.
+def ingest_lines(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Parse physical export lines, append valid lines to ``folder/order_lines`` and invalid
+    records to ``folder/quarantine``, and write the per-file audit report beside them
+    (``folder/file_report``).
 
     The classified records are written once and every output reads that table, so the
-    parse runs a single time.
+    parse runs a single time. Returns the classified records.
     """
-    lines = read_export_lines(spark, data_dir)
     ef.parse_export_lines(lines).write.parquet(f"{folder}/_records")
     classified = spark.read.parquet(f"{folder}/_records")
     ef.typed_lines(classified).write.mode("append").parquet(f"{folder}/order_lines")
@@ -25,18 +25,16 @@ def ingest_into(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return classified
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order lines from the raw export files (invalid records quarantined)."""
-    folder = new_job_folder(spark, "ingest_export_files")
-    ingest_into(spark, data_dir, folder)
-    return spark.read.parquet(f"{folder}/order_lines")
+def ingest_landed_files(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Ingest the export files landed under ``landing`` (CSV text, any folder depth)."""
+    return ingest_lines(spark, ef.read_export_files(spark, landing), folder)
 
 
-def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export file: physical lines, records, valid, quarantined, header repeats, blanks."""
-    folder = new_job_folder(spark, "export_file_report")
-    ingest_into(spark, data_dir, folder)
-    return spark.read.parquet(f"{folder}/file_report")
+def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines from the raw-lines table of the export files."""
+    folder = new_job_folder(spark, "ingest_export_lines")
+    ingest_lines(spark, read_export_lines(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/order_lines")
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
