@@ -11,10 +11,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
+from orderwright.functions.dates import parse_export_time
+from orderwright.functions.keys import name_based_uuid, random_uuid
 from orderwright.functions.text import null_if_token
 from orderwright.schemas import (
     AMOUNT_DEFAULTS,
     DELIVERED_SENTINEL,
+    EXPORT_TIME_FORMAT,
     NAN_TOKENS,
     REQUIRED_COLUMNS,
     TEXT_FILL_COLUMNS,
@@ -117,6 +120,23 @@ def cast_columns(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
 
 
+def parse_timestamps(df: DataFrame, cols: Sequence[str], fmt: str = EXPORT_TIME_FORMAT) -> DataFrame:
+    """Parse the text columns ``cols`` as timestamps in ``fmt``; text that does not fit gives null."""
+    return df.withColumns({c: parse_export_time(c, fmt) for c in cols})
+
+
+def constant_columns(df: DataFrame, values: Mapping[str, tuple[object, T.DataType | str]]
+                     ) -> DataFrame:
+    """Add constant columns: name -> (value, type), e.g. ``{"is_current": (1, "int")}``."""
+    return df.withColumns({c: F.lit(v).cast(t) for c, (v, t) in values.items()})
+
+
+def surrogate_key(df: DataFrame, name: str, from_cols: Sequence[str] | None = None) -> DataFrame:
+    """Add a UUID key column: name-based (stable across runs) from ``from_cols``, else random."""
+    key = name_based_uuid(*from_cols) if from_cols else random_uuid()
+    return df.withColumn(name, key)
+
+
 def conform_schema(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Select the schema's columns in its order, cast to its types; ``keep`` columns follow."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderwright.functions.dates import case_flag, format_month, month_plus_year
+from orderwright.functions.dates import case_flag, date_parts, format_month, month_plus_year
 from orderwright.functions.text import is_blank
 from orderwright.operators.ordering import top_k
 from orderwright.schemas import CANCELED_STATUS
@@ -84,6 +84,11 @@ def refunds_by_initiator(orders: DataFrame, share: bool = False) -> DataFrame:
     return counts.withColumn("share", F.col("number") / total)
 
 
+def order_date_parts(orders: DataFrame) -> DataFrame:
+    """Each order's creation year, month and hour."""
+    return orders.select("source_order_id", *date_parts("created_at"))
+
+
 def orders_by_month_plus_year(orders: DataFrame) -> DataFrame:
     """Orders grouped by the text of month plus year (months of different years collide)."""
     return (orders.groupBy(month_plus_year("created_at").alias("Month_order"))

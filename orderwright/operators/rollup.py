@@ -10,9 +10,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from orderwright.functions.amounts import total_payment
 from orderwright.functions.dates import date_key, parse_export_time
-from orderwright.functions.keys import name_based_uuid, pad_phone
-from orderwright.operators.cleaning import add_placeholders, conform_schema, prepare_lines
+from orderwright.functions.keys import pad_phone
+from orderwright.operators.cleaning import (
+    add_placeholders,
+    conform_schema,
+    parse_timestamps,
+    prepare_lines,
+    surrogate_key,
+)
 from orderwright.schemas import (
     AMOUNT_DEFAULTS,
     DELIVERED_SENTINEL,
@@ -58,20 +65,16 @@ def finish_orders(rolled: DataFrame, net: bool = False, parse_first: bool = Fals
 
     Columns named in ``keep`` (further grouping keys) follow the 36 order columns.
     """
-    total = F.col("total_unit_price") + F.col("shipping_fee")
-    if net:
-        total = total + F.col("Total_discount")
     derived: dict[str, Column] = {
-        "Total_payment": total,
+        "Total_payment": total_payment("total_unit_price", "shipping_fee",
+                                       "Total_discount" if net else None),
         "phone": pad_phone("customer_unified_key"),
     }
-    if not parse_first:
-        derived.update({c: parse_export_time(c) for c in ORDER_TIME_COLUMNS})
     out = rolled.withColumnRenamed(ORDER_KEY_LINE, ORDER_KEY).withColumns(derived)
-    out = out.withColumns({
-        "date_key": date_key("created_at"),
-        "purchase_order_id": name_based_uuid(ORDER_KEY),
-    })
+    if not parse_first:
+        out = parse_timestamps(out, ORDER_TIME_COLUMNS)
+    out = out.withColumn("date_key", date_key("created_at"))
+    out = surrogate_key(out, "purchase_order_id", [ORDER_KEY])
     out = add_placeholders(out, PLACEHOLDER_TYPES)
     return conform_schema(out, ORDER_SCHEMA, keep=keep)
 

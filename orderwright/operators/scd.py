@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from orderwright.operators.cleaning import constant_columns
 from orderwright.operators.merge import upsert
 from orderwright.schemas import (
     EFFECTIVE_TS,
@@ -48,10 +49,10 @@ def scd1_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str]) ->
 
 def scd2_init(df: DataFrame, effective_ts: str = SCD2_INITIAL_EFFECTIVE) -> DataFrame:
     """Initial load: every row current, valid from ``effective_ts`` to the open end."""
-    return df.withColumns({
-        IS_CURRENT: F.lit(1).cast("int"),
-        EFFECTIVE_TS: F.lit(effective_ts).cast("timestamp"),
-        EXPIRY_TS: open_expiry(),
+    return constant_columns(df, {
+        IS_CURRENT: (1, "int"),
+        EFFECTIVE_TS: (effective_ts, "timestamp"),
+        EXPIRY_TS: (SCD2_OPEN_EXPIRY, "timestamp"),
     })
 
 
