@@ -123,3 +123,32 @@ def revenue_by_province_normalized(orders: DataFrame) -> DataFrame:
     folded = by_name.withColumn("province", fold_name("city"))
     return folded.groupBy("province").agg(F.sum("n").cast("long").alias("orders"),
                                           F.sum("t").cast("long").alias("total"))
+
+
+def identity_cluster_summary(orders: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per customer cluster: orders, spend, distinct phones, e-mails and provinces, first
+    and last order - the size of a buyer behind several identities.
+
+    Clusters join orders on the order key (one row each side per order); the per-cluster
+    aggregation combines per task, so one very large cluster is not one task's work.
+    """
+    tagged = orders.join(clusters.select(ORDER_KEY, "cluster_id"), ORDER_KEY)
+    return tagged.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("Total_payment").alias("total_payment"),
+        F.count_distinct("customer_unified_key").alias("phones"),
+        F.count_distinct(normalize_email("email")).alias("emails"),
+        F.count_distinct("city").alias("provinces"),
+        F.min("created_at").alias("first_order"),
+        F.max("created_at").alias("last_order"),
+    )
+
+
+def sku_daily_sales(prepared_lines: DataFrame) -> DataFrame:
+    """Lines and revenue (sum of unit prices, filled defaults included) per stock code and
+    order date, over the lines kept for the roll-up; lines whose creation time does not
+    parse fall in a null date."""
+    from orderwright.functions.dates import parse_export_time
+    day = F.to_date(parse_export_time("createTime"))
+    return (prepared_lines.groupBy("sellerSku", day.alias("order_date"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("unitPrice").alias("revenue")))

@@ -102,15 +102,53 @@ def order_volume_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFram
     province's model sees one row per day, not per order; the per-province fits run in
     parallel as grouped pandas functions. Provinces are named by their folded spelling.
     """
-    by_spelling = (orders.where(F.col("created_at").isNotNull() & F.col("city").isNotNull())
-                   .groupBy("city", F.to_date("created_at").alias("order_date"))
-                   .agg(F.count(F.lit(1)).alias("orders")))
-    # Fold spelling variants of a province after the daily aggregation (few rows).
-    daily = (by_spelling.withColumn("city", fold_name("city"))
-             .groupBy("city", "order_date").agg(F.sum("orders").alias("orders")))
+    daily = daily_province_orders(orders)
     end = daily.agg(F.max("order_date")).first()[0]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return forecast_province(pdf, horizon_days, end)
 
     return daily.groupBy("city").applyInPandas(fit, FORECAST_SCHEMA)
+
+
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("days", T.IntegerType()),
+    T.StructField("actual_orders", T.DoubleType()),
+    T.StructField("forecast_orders", T.DoubleType()),
+    T.StructField("mean_abs_error", T.DoubleType()),
+])
+
+
+def daily_province_orders(orders: DataFrame) -> DataFrame:
+    """Orders per folded province and creation day (a partially aggregated shuffle)."""
+    by_spelling = (orders.where(F.col("created_at").isNotNull() & F.col("city").isNotNull())
+                   .groupBy("city", F.to_date("created_at").alias("order_date"))
+                   .agg(F.count(F.lit(1)).alias("orders")))
+    return (by_spelling.withColumn("city", fold_name("city"))
+            .groupBy("city", "order_date").agg(F.sum("orders").alias("orders")))
+
+
+def forecast_backtest(orders: DataFrame, holdout_days: int = 28) -> DataFrame:
+    """Fit each province's model without the last ``holdout_days`` of data and compare its
+    forecast with the orders actually placed then: per province, the held-out days, the
+    actual and forecast totals and the mean absolute daily error."""
+    daily = daily_province_orders(orders)
+    end = daily.agg(F.max("order_date")).first()[0]
+    cut = end - pd.Timedelta(days=holdout_days).to_pytimedelta()
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        dates = pd.to_datetime(pdf["order_date"])
+        train = pdf[dates <= pd.Timestamp(cut)]
+        if train.empty:
+            return pd.DataFrame(columns=[f.name for f in BACKTEST_SCHEMA.fields])
+        fc = forecast_province(train, holdout_days, cut)
+        actual = (pdf.assign(order_date=dates.dt.date).set_index("order_date")["orders"]
+                  .reindex(fc["order_date"], fill_value=0).astype(float).to_numpy())
+        err = np.abs(actual - fc["forecast_orders"].to_numpy())
+        return pd.DataFrame({"city": [pdf["city"].iloc[0]], "days": [holdout_days],
+                             "actual_orders": [actual.sum()],
+                             "forecast_orders": [float(fc["forecast_orders"].sum())],
+                             "mean_abs_error": [float(err.mean())]})
+
+    return daily.groupBy("city").applyInPandas(score, BACKTEST_SCHEMA)

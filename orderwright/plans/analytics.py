@@ -57,3 +57,19 @@ def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order forecasts per province for the four weeks after the data ends."""
     return models.order_volume_forecast(order_table(spark, data_dir), 28)
+
+
+def identity_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer cluster: orders, spend, phones, e-mails, provinces, first and last order."""
+    orders = order_table(spark, data_dir)
+    return an.identity_cluster_summary(orders, an.identity_clusters(orders))
+
+
+def sku_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per stock code and order date."""
+    return an.sku_daily_sales(prepare_lines(read_order_lines(spark, data_dir)))
+
+
+def order_volume_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per province over the last four weeks, held out from the fit."""
+    return models.forecast_backtest(order_table(spark, data_dir), 28)

@@ -301,3 +301,26 @@ def test_forecast_covers_each_province_for_four_weeks(spark, sf01):
     assert fc.groupby("city")["order_date"].nunique().eq(28).all()
     last = reports.daily_revenue(spark, sf01).agg(F.max("date_key")).first()[0]
     assert fc["order_date"].min() == last + pd.Timedelta(days=1)
+
+
+def test_cluster_summary_adds_up(spark, sf01):
+    orders = cleaning.order_table(spark, sf01)
+    summary = analytics.identity_cluster_summary(spark, sf01).collect()
+    clusters = {r.source_order_id: r.cluster_id for r in analytics.identity_clusters(spark, sf01).collect()}
+    per = defaultdict(lambda: [0, 0, set()])
+    for r in orders.select("source_order_id", "Total_payment", "customer_unified_key").collect():
+        agg = per[clusters[r.source_order_id]]
+        agg[0] += 1
+        agg[1] += r.Total_payment
+        if r.customer_unified_key is not None:
+            agg[2].add(r.customer_unified_key)
+    assert {r.cluster_id: (r.orders, r.total_payment, r.phones) for r in summary} == \
+        {k: (v[0], v[1], len(v[2])) for k, v in per.items()}
+
+
+def test_forecast_backtest_reports_each_province(spark, sf01):
+    bt = analytics.order_volume_forecast_backtest(spark, sf01).toPandas()
+    fc = analytics.order_volume_forecast(spark, sf01).toPandas()
+    assert set(bt["city"]) <= set(fc["city"]) and len(bt) > 0
+    assert (bt["days"] == 28).all() and (bt["mean_abs_error"] >= 0).all()
+    assert (bt["forecast_orders"] >= 0).all()
