@@ -35,8 +35,10 @@ def connected_orders(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     one round deep. Returns ``source_order_id, cluster_id`` where ``cluster_id`` is the
     smallest order id of the component; unlinked orders are their own component.
     """
-    edges = identity_edges(orders).persist()
-    labels = orders.select(F.col(ORDER_KEY).alias("node"), F.col(ORDER_KEY).alias("label"))
+    # The three identity columns are all the rounds read; keep them once (spilling to disk).
+    ids = orders.select(ORDER_KEY, "customer_unified_key", "email").persist()
+    edges = identity_edges(ids).persist()
+    labels = ids.select(F.col(ORDER_KEY).alias("node"), F.col(ORDER_KEY).alias("label"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         ident_label = (edges.join(labels, "node")
@@ -58,6 +60,7 @@ def connected_orders(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
     else:
         raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     edges.unpersist()
+    ids.unpersist()
     return labels.select(F.col("node").alias(ORDER_KEY), F.col("label").alias("cluster_id"))
 
 

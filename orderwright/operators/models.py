@@ -35,15 +35,17 @@ def cancellation_features(orders: DataFrame, line_counts: DataFrame) -> DataFram
     )
 
 
-def cancellation_model(orders: DataFrame, line_counts: DataFrame,
-                       train_before: str = "2023-01-01", score_year: int = 2023) -> DataFrame:
+def cancellation_model(features: DataFrame, train_before: str = "2023-01-01",
+                       score_year: int = 2023) -> DataFrame:
     """Train a logistic regression on orders created before ``train_before`` and score
     every order created in ``score_year``: ``source_order_id, p_cancel``.
 
+    ``features`` comes from :func:`cancellation_features`; training passes over it many
+    times, so callers hand in a materialised table rather than a long lineage.
     Categories are one-hot encoded (unseen ones fall into a spare slot); amounts enter
     as logarithms. Training and scoring are distributed Spark ML stages.
     """
-    data = cancellation_features(orders, line_counts).where(F.col("created_at").isNotNull())
+    data = features.where(F.col("created_at").isNotNull())
     train = data.where(F.col("created_at") < F.lit(train_before).cast("timestamp"))
     score = data.where(F.year("created_at") == F.lit(score_year))
     stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
@@ -52,7 +54,7 @@ def cancellation_model(orders: DataFrame, line_counts: DataFrame,
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
               VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC,
                               outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, tol=1e-5,
                                  regParam=0.001)]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)

@@ -9,6 +9,7 @@ from orderwright.operators import models
 from orderwright.operators.cleaning import prepare_lines
 from orderwright.plans.cleaning import order_table
 from orderwright.schemas import ORDER_KEY
+from orderwright.session import new_job_folder
 from orderwright.sources.tables import read_order_lines
 
 
@@ -49,9 +50,16 @@ def line_counts_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancellation probability of every order created in 2023, learned from earlier orders."""
-    return models.cancellation_model(order_table(spark, data_dir),
-                                     line_counts_per_order(spark, data_dir))
+    """Cancellation probability of every order created in 2023, learned from earlier orders.
+
+    The per-order features are written once to the job folder and read back, so the
+    training iterations scan a small table instead of re-running the roll-up.
+    """
+    folder = new_job_folder(spark, "cancellation_model")
+    models.cancellation_features(order_table(spark, data_dir),
+                                 line_counts_per_order(spark, data_dir)).write.parquet(
+        f"{folder}/features")
+    return models.cancellation_model(spark.read.parquet(f"{folder}/features"))
 
 
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
