@@ -92,3 +92,18 @@ def scd3_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = scd.scd3_init(order_table(spark, data_dir), ["status"])
     return scd.scd3_apply(dim, export_batches(spark, data_dir), ORDER_KEY, EXPORT_TIME,
                           ["status"])
+
+
+def apply_export(spark: SparkSession, root: str, export_rows: DataFrame,
+                 ts: str | None = None) -> int:
+    """Daily job: apply one export's rows (order-update rows) to the latest version of the
+    type 2 dimension at ``root`` and save the result as its next version.
+
+    Re-running it for an export already applied changes no row; an export older than
+    the versions it would close fails the job before anything is saved.
+    """
+    use_job_time_zone(spark)
+    current = snap.snapshot_latest(spark, root)
+    batch = feed.export_batches(export_rows)
+    applied = scd.scd2_apply(current, batch, ORDER_KEY, EXPORT_TIME, compare=TRACKED_COLUMNS)
+    return snap.snapshot_write(applied, root, "MERGE", ts=ts)

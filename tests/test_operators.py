@@ -233,3 +233,28 @@ def test_diff_rows(spark):
     got = sorted((r.k, r.change) for r in mg.diff_rows(old, new, "k").collect())
     assert got == [(1, "deleted"), (2, "updated"), (4, "inserted")]
 
+
+
+def test_daily_export_job_matches_one_pass_backfill(spark, tmp_path, sf001):
+    from orderwright.operators.feed import export_batches
+    from orderwright.plans import dimensions
+    from orderwright.sources.tables import read_order_updates
+    updates = read_order_updates(spark, sf001)
+    # The first eight exports, applied day by day and in one pass.
+    exports = sorted(r[0] for r in updates.select("exportedAt").distinct().collect())[:8]
+    window = updates.where(F.col("exportedAt") <= F.lit(exports[-1]))
+    root = str(tmp_path / "dim")
+    initial = dimensions.initial_dimension(spark, sf001)
+    snap.snapshot_write(initial, root, "WRITE", create=True)
+    for t in exports:
+        dimensions.apply_export(spark, root, updates.where(F.col("exportedAt") == F.lit(t)))
+    cols = ["source_order_id", "status", "is_current", "effective_ts", "expiry_ts"]
+    daily = sorted(tuple(r) for r in snap.snapshot_latest(spark, root).select(*cols).collect())
+    one_pass = scd.scd2_apply(initial, export_batches(window), "source_order_id", "exportedAt",
+                              compare=dimensions.TRACKED_COLUMNS)
+    assert daily == sorted(tuple(r) for r in one_pass.select(*cols).collect())
+    assert len(snap.snapshot_history(spark, root).collect()) == len(exports) + 1
+    # Applying the last export again changes nothing.
+    dimensions.apply_export(spark, root, updates.where(F.col("exportedAt") == F.lit(exports[-1])))
+    again = sorted(tuple(r) for r in snap.snapshot_latest(spark, root).select(*cols).collect())
+    assert again == daily
