@@ -41,8 +41,10 @@ def latest_order_updates(updates: DataFrame, keep_export_time: bool = False) ->
     per_export = clean_orders(updates, extra_keys=[EXPORT_TIME])
     kept = ORDER_COLUMNS + ([EXPORT_TIME] if keep_export_time else [])
     latest = per_export.groupBy(ORDER_KEY).agg(
-        F.max_by(F.struct(*kept), F.col(EXPORT_TIME)).alias("__row"))
-    return latest.select("__row.*")
+        F.max_by(F.struct(*[c for c in kept if c != ORDER_KEY]), F.col(EXPORT_TIME)).alias("__row"))
+    # The grouping column stays the key, so the result keeps its partitioning by key.
+    return latest.select(*[F.col(ORDER_KEY) if c == ORDER_KEY else F.col(f"__row.{c}").alias(c)
+                            for c in kept])
 
 
 def export_batches(updates: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ Null keys never match. Rows with a null key are routed around the join (as
 target-only or source-only rows) so they cannot pile up in the one reducer that
 ``hash(null)`` selects; a side whose schema rules out null keys skips that branch, and
 for Parquet tables the branch's ``IS NULL`` filter is pushed into the scan, where row
-groups without nulls are skipped. The source is partitioned by key once to count its rows per
-key; the join reuses that partitioning, so the check costs no extra shuffle. A target
-row matching several source rows fails the job when the result is computed.
+groups without nulls are skipped. Source rows per key are counted by an aggregation and
+joined back on the key; the merge join reuses that key partitioning. A target row
+matching several source rows fails the job when the result is computed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 UPDATE_ALL = "update_all"
 INSERT_ALL = "insert_all"
@@ -82,9 +82,11 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     t = target.where(key_ok_t).select(*[F.col(c).alias(_T + c) for c in cols],
                                       F.lit(True).alias("__t"))
     src_cols = [c for c in source.columns]
-    per_key = Window.partitionBy(*[F.col(k) for k in keys])
-    s = (source.where(key_ok_s)
-         .withColumn("__n", F.count(F.lit(1)).over(per_key))
+    # Rows per source key: an aggregation combined per task, joined back on the key, so a
+    # hot key is never one task's buffer; the join leaves the source partitioned by key.
+    keyed = source.where(key_ok_s)
+    per_key = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    s = (keyed.join(per_key, keys)
          .select(*[F.col(c).alias(_S + c) for c in src_cols], F.lit(True).alias("__s"),
                  "__n"))
     cond = None

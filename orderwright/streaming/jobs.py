@@ -55,10 +55,10 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None)
 
 def _latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
     """One row per key: the one with the greatest ``order`` (a single aggregation)."""
-    cols = [c for c in df.columns if c not in ("__order",)]
+    cols = [c for c in df.columns if c not in ("__order", key)]
     ranked = df.withColumn("__order", F.struct(*order))
     latest = ranked.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("__order")).alias("__row"))
-    return latest.select("__row.*")
+    return latest.select(key, *[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
 # --- order roll-up from a stream of order lines --------------------------------------
