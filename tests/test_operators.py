@@ -258,3 +258,15 @@ def test_daily_export_job_matches_one_pass_backfill(spark, tmp_path, sf001):
     dimensions.apply_export(spark, root, updates.where(F.col("exportedAt") == F.lit(exports[-1])))
     again = sorted(tuple(r) for r in snap.snapshot_latest(spark, root).select(*cols).collect())
     assert again == daily
+
+
+def test_failed_merge_leaves_the_versioned_table_unchanged(spark, tmp_path):
+    root = str(tmp_path / "t")
+    target = spark.createDataFrame([(1, "a"), (2, "b")], KV)
+    snap.snapshot_write(target, root, "WRITE", ts="2023-09-13 12:00", create=True)
+    source = spark.createDataFrame([(2, "B"), (2, "X")], KV)
+    merged = mg.merge_sync(snap.snapshot_latest(spark, root), source, "k")
+    with pytest.raises((SparkRuntimeException, PythonException), match="merge conflict"):
+        snap.snapshot_write(merged, root, "MERGE", ts="2023-09-16 08:00")
+    assert [r.version for r in snap.snapshot_history(spark, root).collect()] == [0]
+    assert rows_of(snap.snapshot_latest(spark, root)) == [(1, "a"), (2, "b")]
