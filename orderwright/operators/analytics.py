@@ -155,3 +155,24 @@ def sku_daily_sales(prepared_lines: DataFrame) -> DataFrame:
     day = F.to_date(parse_export_time("createTime"))
     return (prepared_lines.groupBy("sellerSku", day.alias("order_date"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("unitPrice").alias("revenue")))
+
+
+# Line statuses that mean the item came back or never arrived.
+RETURN_STATUSES = ["returned", "failed_delivery"]
+
+
+def sku_returns_by_reason(prepared_lines: DataFrame) -> DataFrame:
+    """Returned or failed-delivery lines per stock code and stated reason (exact text), with
+    the share of the code's lines they make up - products that come back, and why.
+
+    One aggregation per stock code and reason, then a second over the small per-code
+    result for the code's line total, joined on the code.
+    """
+    gone = F.col("status").isin(RETURN_STATUSES)
+    per_reason = (prepared_lines.where(gone)
+                  .groupBy("sellerSku", F.col("buyerFailedDeliveryReason").alias("reason"))
+                  .agg(F.count(F.lit(1)).alias("returned_lines")))
+    per_sku = prepared_lines.groupBy("sellerSku").agg(F.count(F.lit(1)).alias("sku_lines"))
+    return (per_reason.join(per_sku, "sellerSku")
+            .select("sellerSku", "reason", "returned_lines",
+                    (F.col("returned_lines") / F.col("sku_lines")).alias("share_of_lines")))

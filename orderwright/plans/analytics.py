@@ -81,3 +81,8 @@ def sku_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_volume_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error per province over the last four weeks, held out from the fit."""
     return models.forecast_backtest(order_table(spark, data_dir), 28)
+
+
+def sku_returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned or failed-delivery lines per stock code and reason, with their share."""
+    return an.sku_returns_by_reason(prepare_lines(read_order_lines(spark, data_dir)))
