@@ -106,6 +106,8 @@ def order_volume_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFram
     """
     daily = daily_province_orders(orders)
     end = daily.agg(F.max("order_date")).first()[0]
+    if end is None:
+        return orders.sparkSession.createDataFrame([], FORECAST_SCHEMA)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return forecast_province(pdf, horizon_days, end)
@@ -137,6 +139,8 @@ def forecast_backtest(orders: DataFrame, holdout_days: int = 28) -> DataFrame:
     actual and forecast totals and the mean absolute daily error."""
     daily = daily_province_orders(orders)
     end = daily.agg(F.max("order_date")).first()[0]
+    if end is None:
+        return orders.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
     cut = end - pd.Timedelta(days=holdout_days).to_pytimedelta()
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -119,3 +119,11 @@ def test_total_payment_with_and_without_discount(spark):
     df = spark.createDataFrame([(100, 10, -5)], "p long, f long, d long")
     assert df.select(total_payment("p", "f")).first()[0] == 110
     assert df.select(total_payment("p", "f", "d")).first()[0] == 105
+
+
+def test_forecasts_of_an_empty_order_table_are_empty(spark):
+    from orderwright.operators.models import forecast_backtest, order_volume_forecast
+    from orderwright.schemas import ORDER_SCHEMA
+    empty = spark.createDataFrame([], ORDER_SCHEMA)
+    assert order_volume_forecast(empty).count() == 0
+    assert forecast_backtest(empty).count() == 0
