@@ -48,6 +48,9 @@ def cancellation_model(features: DataFrame, train_before: str = "2023-01-01",
     data = features.where(F.col("created_at").isNotNull())
     train = data.where(F.col("created_at") < F.lit(train_before).cast("timestamp"))
     score = data.where(F.year("created_at") == F.lit(score_year))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: every scored order gets the same (zero) risk.
+        return score.select(ORDER_KEY, F.lit(0.0).alias("p_cancel"))
     stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],

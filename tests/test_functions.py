@@ -127,3 +127,15 @@ def test_forecasts_of_an_empty_order_table_are_empty(spark):
     empty = spark.createDataFrame([], ORDER_SCHEMA)
     assert order_volume_forecast(empty).count() == 0
     assert forecast_backtest(empty).count() == 0
+
+
+def test_cancellation_model_without_history_scores_zero(spark):
+    from orderwright.operators.models import cancellation_features, cancellation_model
+    from orderwright.schemas import ORDER_SCHEMA
+    row = {f.name: None for f in ORDER_SCHEMA.fields}
+    row.update(source_order_id=1, created_at=datetime(2023, 5, 1), status="canceled",
+               total_unit_price=10, shipping_fee=1, Total_discount=0)
+    orders = spark.createDataFrame([tuple(row[f.name] for f in ORDER_SCHEMA.fields)], ORDER_SCHEMA)
+    counts = spark.createDataFrame([(1, 1)], "source_order_id long, line_count long")
+    scored = cancellation_model(cancellation_features(orders, counts)).collect()
+    assert [(r.source_order_id, r.p_cancel) for r in scored] == [(1, 0.0)]
