@@ -22,6 +22,7 @@ from orderwright.schemas import (
     ORDER_COLUMNS,
     ORDER_KEY,
     ORDER_LINE_SCHEMA,
+    ORDER_SCHEMA,
     ORDER_UPDATE_SCHEMA,
 )
 from orderwright.sources import export_files as ef
@@ -35,6 +36,12 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+STATUS_COUNTS_SCHEMA = T.StructType([
+    T.StructField("event_day", T.DateType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("lines", T.LongType()),
+])
+
 # A state store that keeps per-order state on local disk instead of the executor heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -81,6 +88,8 @@ def run_order_rollup(spark: SparkSession, lines_path: str, checkpoint: str, out:
 def rolled_order_table(spark: SparkSession, out: str) -> DataFrame:
     """The order table maintained by :func:`run_order_rollup`: each order's latest emission."""
     changes = read_batches(spark, out)
+    if changes is None:
+        return spark.createDataFrame([], ORDER_SCHEMA)
     return _latest_per_key(changes, ORDER_KEY, [F.col("batch_id")]).select(*ORDER_COLUMNS)
 
 
@@ -155,7 +164,10 @@ def run_status_counts_native(spark: SparkSession, updates_path: str, checkpoint:
 
 def native_counts_per_day(spark: SparkSession, out: str) -> DataFrame:
     """Final counts per event day and status from :func:`run_status_counts_native`."""
-    latest = (read_batches(spark, out).groupBy("event_time", "status")
+    changes = read_batches(spark, out)
+    if changes is None:
+        return spark.createDataFrame([], STATUS_COUNTS_SCHEMA)
+    latest = (changes.groupBy("event_time", "status")
               .agg(F.max_by("lines", "batch_id").alias("lines")))
     return (latest.groupBy(F.to_date("event_time").alias("event_day"), "status")
             .agg(F.sum("lines").cast("long").alias("lines")))
@@ -211,7 +223,10 @@ def run_status_counts(spark: SparkSession, updates_path: str, checkpoint: str, o
 
 def status_counts_per_day(spark: SparkSession, out: str) -> DataFrame:
     """Final counts per event day and status over every committed micro-batch."""
-    return (read_batches(spark, f"{out}/counts").groupBy("event_day", "status")
+    counts = read_batches(spark, f"{out}/counts")
+    if counts is None:
+        return spark.createDataFrame([], STATUS_COUNTS_SCHEMA)
+    return (counts.groupBy("event_day", "status")
             .agg(F.sum("lines").cast("long").alias("lines")))
 
 
@@ -240,4 +255,8 @@ def run_export_ingest(spark: SparkSession, landing: str, checkpoint: str, out: s
 
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     """Valid order lines landed by :func:`run_export_ingest`."""
-    return read_batches(spark, f"{out}/order_lines").drop("batch_id")
+    lines = read_batches(spark, f"{out}/order_lines")
+    if lines is None:
+        return spark.createDataFrame(
+            [], T.StructType([T.StructField("file_name", T.StringType())] + ORDER_LINE_SCHEMA.fields))
+    return lines.drop("batch_id")

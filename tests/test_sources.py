@@ -74,3 +74,11 @@ def test_upsert_stream_restarts_from_its_checkpoint(spark, tmp_path):
     table = jobs.upserted_order_table(base, out).collect()
     assert [(r.source_order_id, r.status) for r in table] == [(7, "delivered")]
     assert read_batches(spark, out).select("batch_id").distinct().count() == 2
+
+
+def test_stream_views_before_any_batch_are_empty(spark, tmp_path):
+    out = str(tmp_path / "nothing")
+    assert jobs.rolled_order_table(spark, out).count() == 0
+    assert jobs.status_counts_per_day(spark, out).columns == ["event_day", "status", "lines"]
+    assert jobs.native_counts_per_day(spark, out).count() == 0
+    assert jobs.ingested_lines(spark, out).count() == 0
