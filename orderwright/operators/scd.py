@@ -2,7 +2,8 @@
 
 Batches of changes are applied set-based: every batch a key appears in becomes one
 element of that key's time-ordered sequence, and one window over the key (a single
-shuffle, however many batches) decides which elements open new versions. Applying
+shuffle of the changed keys' rows, however many batches) decides which elements open
+new versions; rows of unchanged keys are never shuffled. Applying
 the batches one after another gives the same result; applying them in one pass keeps
 a backfill of hundreds of daily exports a single job instead of hundreds.
 
@@ -56,6 +57,24 @@ def scd2_init(df: DataFrame, effective_ts: str = SCD2_INITIAL_EFFECTIVE) -> Data
     })
 
 
+# Largest number of distinct changed keys shipped to every task to split the dimension
+# without shuffling it; beyond it the split is a shuffled join.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def split_by_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str],
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose key is in ``key_rows`` and the rest.
+
+    The distinct keys are counted first; up to ``max_broadcast_keys`` they are broadcast,
+    so the large side is filtered where it lies instead of being shuffled.
+    """
+    distinct = key_rows.select(*keys).distinct()
+    n = distinct.count()
+    side = F.broadcast(distinct) if n <= max_broadcast_keys else distinct
+    return df.join(side, list(keys), "left_semi"), df.join(side, list(keys), "left_anti")
+
+
 def scd2_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
                time_col: str, compare: Sequence[str] | None = None) -> DataFrame:
     """Apply time-stamped changes (one or many batches) to a type 2 dimension.
@@ -73,7 +92,9 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
     compare = list(compare) if compare is not None else [c for c in base if c not in keys]
 
     closed = dim.where(F.col(IS_CURRENT) != 1)
-    current = dim.where(F.col(IS_CURRENT) == 1)
+    # Only current rows of changed keys take part in the per-key window; the others
+    # (usually most of the dimension) pass through without a shuffle.
+    current, untouched = split_by_keys(dim.where(F.col(IS_CURRENT) == 1), changes, keys)
     seq = (current.select(*base, F.col(EFFECTIVE_TS).alias(_TIME), F.lit(0).alias(_ORIGIN))
            .unionByName(changes.select(*base, F.col(time_col).cast("timestamp").alias(_TIME),
                                        F.lit(1).alias(_ORIGIN))))
@@ -103,7 +124,9 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
         F.col(_TIME).alias(EFFECTIVE_TS),
         F.coalesce(F.col("__next"), open_expiry()).alias(EXPIRY_TS),
     )
-    return closed.select(*dim.columns).unionByName(versions.select(*dim.columns))
+    return (closed.select(*dim.columns)
+            .unionByName(untouched.select(*dim.columns))
+            .unionByName(versions.select(*dim.columns)))
 
 
 def scd2_current(dim: DataFrame) -> DataFrame:
