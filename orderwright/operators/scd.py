@@ -191,7 +191,9 @@ def scd3_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
     keys = [keys] if isinstance(keys, str) else list(keys)
     prev_cols = {c: f"previous_{c}" for c in tracked}
     base = [c for c in dim.columns if c not in prev_cols.values()]
-    seq = (dim.select(*base, *prev_cols.values(), F.lit(None).cast("timestamp").alias(_TIME),
+    # Only rows of changed keys are folded; the others pass through without a shuffle.
+    touched, untouched = split_by_keys(dim, changes, keys)
+    seq = (touched.select(*base, *prev_cols.values(), F.lit(None).cast("timestamp").alias(_TIME),
                       F.lit(0).alias(_ORIGIN))
            .unionByName(changes.select(*base, *[F.lit(None).cast(dim.schema[p].dataType).alias(p)
                                                   for p in prev_cols.values()],
@@ -215,7 +217,7 @@ def scd3_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
     for c, p in prev_cols.items():
         out.append(F.when(F.col(f"__any_{c}") == 1, F.col(f"__moved_{c}"))
                    .otherwise(F.col(f"__start.{p}")).cast(dim.schema[p].dataType).alias(p))
-    return folded.select(*out).select(*dim.columns)
+    return folded.select(*out).select(*dim.columns).unionByName(untouched.select(*dim.columns))
 
 
 def scd3_init(df: DataFrame, tracked: Sequence[str] = ("status",)) -> DataFrame:
