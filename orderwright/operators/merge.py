@@ -10,9 +10,11 @@ Null keys never match. Rows with a null key are routed around the join (as
 target-only or source-only rows) so they cannot pile up in the one reducer that
 ``hash(null)`` selects; a side whose schema rules out null keys skips that branch, and
 for Parquet tables the branch's ``IS NULL`` filter is pushed into the scan, where row
-groups without nulls are skipped. Source rows per key are counted by an aggregation and
-joined back on the key; the merge join reuses that key partitioning. A target row
-matching several source rows fails the job when the result is computed.
+groups without nulls are skipped. Target rows whose key the source lacks never reach the
+join: the source's distinct keys split the target (broadcast behind a count check), so a
+small change set shuffles only the rows it touches. Source rows per key are counted by an
+aggregation and joined back on the key; the merge join reuses that key partitioning. A
+target row matching several source rows fails the job when the result is computed.
 """
 
 from __future__ import annotations
@@ -48,6 +50,24 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(~F.coalesce(cond, F.lit(False)))
 
 
+# Largest number of distinct keys shipped to every task to split a large table without
+# shuffling it; beyond it the split is a shuffled join.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def split_by_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str],
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose key is in ``key_rows`` and the rest.
+
+    The distinct keys are counted first; up to ``max_broadcast_keys`` they are broadcast,
+    so the large side is filtered where it lies instead of being shuffled.
+    """
+    distinct = key_rows.select(*keys).distinct()
+    n = distinct.count()
+    side = F.broadcast(distinct) if n <= max_broadcast_keys else distinct
+    return df.join(side, list(keys), "left_semi"), df.join(side, list(keys), "left_anti")
+
+
 def _value(v: Any, dtype) -> Column:
     return v if isinstance(v, Column) else F.lit(v).cast(dtype)
 
@@ -79,8 +99,10 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
         key_ok_t = key_ok_t & F.col(k).isNotNull()
         key_ok_s = key_ok_s & F.col(k).isNotNull()
 
-    t = target.where(key_ok_t).select(*[F.col(c).alias(_T + c) for c in cols],
-                                      F.lit(True).alias("__t"))
+    # Target rows whose key the source lacks are target-only whatever happens: they skip
+    # the join (kept or dropped below) instead of being shuffled to it.
+    t_keyed, t_untouched = split_by_keys(target.where(key_ok_t), source.where(key_ok_s), keys)
+    t = t_keyed.select(*[F.col(c).alias(_T + c) for c in cols], F.lit(True).alias("__t"))
     src_cols = [c for c in source.columns]
     # Rows per source key: an aggregation combined per task, joined back on the key, so a
     # hot key is never one task's buffer; the join leaves the source partitioned by key.
@@ -133,9 +155,12 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
         out.append(value.cast(dtype).alias(c))
     merged = rows.select(*out)
 
+    parts = [merged]
+    # Target rows of keys the source lacks stay as they are, unless they are deleted.
+    if when_not_matched_by_source == KEEP:
+        parts.append(t_untouched.select(*cols))
     # Null-key rows never match: target ones are target-only, source ones source-only.
     # A side whose key columns cannot be null (by its schema) needs no such branch.
-    parts = [merged]
     t_nullable = any(target.schema[k].nullable for k in keys) if null_keys is None else null_keys
     s_nullable = any(source.schema[k].nullable for k in keys) if null_keys is None else null_keys
     if when_not_matched_by_source == KEEP and t_nullable:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderwright.operators.cleaning import constant_columns
-from orderwright.operators.merge import upsert
+from orderwright.operators.merge import split_by_keys, upsert
 from orderwright.schemas import (
     EFFECTIVE_TS,
     EXPIRY_TS,
@@ -57,24 +57,6 @@ def scd2_init(df: DataFrame, effective_ts: str = SCD2_INITIAL_EFFECTIVE) -> Data
     })
 
 
-# Largest number of distinct changed keys shipped to every task to split the dimension
-# without shuffling it; beyond it the split is a shuffled join.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def split_by_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str],
-                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` whose key is in ``key_rows`` and the rest.
-
-    The distinct keys are counted first; up to ``max_broadcast_keys`` they are broadcast,
-    so the large side is filtered where it lies instead of being shuffled.
-    """
-    distinct = key_rows.select(*keys).distinct()
-    n = distinct.count()
-    side = F.broadcast(distinct) if n <= max_broadcast_keys else distinct
-    return df.join(side, list(keys), "left_semi"), df.join(side, list(keys), "left_anti")
-
-
 def scd2_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str],
                time_col: str, compare: Sequence[str] | None = None) -> DataFrame:
     """Apply time-stamped changes (one or many batches) to a type 2 dimension.
