@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # All order times are wall-clock text without a zone; the jobs read them as UTC.
 JOB_TIME_ZONE = "UTC"
@@ -61,3 +61,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root (never reused)."""
     return f"{shared_root(spark)}/orderwright/{job}-{uuid.uuid4().hex}"
+
+
+def save_step(df: DataFrame, job: str) -> DataFrame:
+    """Write a step's rows below the shared root and read them back.
+
+    Later jobs start from the saved rows, and a lost executor costs only running tasks.
+    """
+    path = new_job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
