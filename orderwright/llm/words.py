@@ -64,7 +64,6 @@ class Words:
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    lane: int = 0
 
     def hashes(self, lane: int = 0) -> np.ndarray:
         """A 64-bit hash of each word; another lane gives an independent one."""
@@ -83,15 +82,19 @@ class Words:
         return at, _spans(hashes, at, at + n)
 
 
-def split_words(texts: pa.Array, separators: np.ndarray, lower: bool = False) -> Words:
-    """Words of each text (null counts as empty); lower folds A-Z only."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of each text (null counts as empty) and the UTF-8 bytes of all."""
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+
+
+def split_words(texts: pa.Array, separators: np.ndarray, lower: bool = False) -> Words:
+    """Words of each text (null counts as empty); lower folds A-Z only."""
+    offsets, data = text_bytes(texts)
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
     inside = np.zeros(len(data) + 1, bool)
