@@ -144,13 +144,18 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(_similar, "a long, b long")
 
 
-def _leader_pairs(index: DataFrame) -> DataFrame:
-    """Pair every member of a group with the member that shares most segments overall."""
-    leaders = index.groupBy("signature").agg(F.max(F.struct(
+def _leaders(index: DataFrame) -> DataFrame:
+    """The member of each group that shares most segments overall."""
+    return index.groupBy("signature").agg(F.max(F.struct(
         "popularity", F.negative("doc_id").alias("rank"), "doc_id", "size", "component")).alias("top"))
-    return (index.join(leaders, "signature").where("component != top.component")
+
+
+def _leader_pairs(seekers: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pair members with the leaders of their groups, where sizes allow a link that is still missing."""
+    return (seekers.join(leaders, "signature").where("component != top.component")
             .where("4 * size >= 3 * top.size and 4 * top.size >= 3 * size")
-            .select(F.least("doc_id", "top.doc_id").alias("a"), F.greatest("doc_id", "top.doc_id").alias("b")))
+            .select(F.least("doc_id", "top.doc_id").alias("a"), F.greatest("doc_id", "top.doc_id").alias("b"))
+            .distinct())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -163,8 +168,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Equal sets are merged first, so thousands of copies count as one document from then on. In
     a group of equal segments that is still large, members are compared with the group's
-    most shared member instead of with each other. As long as that finds new links, the groups
-    that still hold several components are searched again around their next such member.
+    most shared member instead of with each other: first each document in its largest group, which
+    joins most of a family of copies, then all in the groups that still hold several components. As
+    long as that finds new links, those are searched again around their next such member.
     """
     docs = docs.select("doc_id", "text")
     sets = save_step(docs.mapInArrow(
@@ -188,24 +194,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     pairs = (small.join(other, "signature")
              .where("doc_id < b and 4 * size >= 3 * size_b and 4 * size_b >= 3 * size")
              .select(F.col("doc_id").alias("a"), "b"))
-    links = save_step(_links(pairs.unionByName(_leader_pairs(large)).distinct(), texts), "links")
+    largest = large.groupBy("doc_id", "size", "component").agg(
+        F.max_by("signature", F.struct("members", "signature")).alias("signature"))
+    links = save_step(_links(pairs.unionByName(_leader_pairs(largest, _leaders(large))).distinct(), texts), "links")
     while True:
         component = connected_components(links)
-        now = (large.drop("component").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-        # Members that already led a group have met all others in it.
-        led = large.groupBy("signature").agg(F.max(F.struct(
-            "popularity", F.negative("doc_id").alias("rank"), "doc_id")).alias("top"))
-        rest = now.join(led.select("signature", F.col("top.doc_id").alias("doc_id")),
-                        ["signature", "doc_id"], "left_anti")
-        open_groups = (rest.groupBy("signature")
-                       .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        large = (large.drop("component").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                 .withColumn("component", F.coalesce("component", "doc_id")))
+        open_groups = (large.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                        .where("low != high").select("signature"))
-        large = save_step(rest.join(open_groups, "signature", "left_semi"), "open-groups")
-        more = save_step(_links(_leader_pairs(large).distinct(), texts), "links")
+        large = save_step(large.join(open_groups, "signature", "left_semi"), "open-groups")
+        leaders = _leaders(large)
+        more = save_step(_links(_leader_pairs(large, leaders), texts), "links")
         if more.isEmpty():
             break
         links = links.unionByName(more)
+        # A leader has now met all others in its group.
+        large = large.join(leaders.select("signature", F.col("top.doc_id").alias("doc_id")),
+                           ["signature", "doc_id"], "left_anti")
     found = (member.join(component.withColumnRenamed("node", "first"), "first", "left")
              .select("doc_id", F.coalesce("component", "first").alias("component_id")).distinct())
     return (sets.select("doc_id", "n_shingles").join(found, "doc_id", "left")
