@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from orderwright.functions.dates import format_month
 from orderwright.functions.text import fold_name, normalize_email
+from orderwright.operators.components import connected_components
 from orderwright.operators.ordering import top_k
 from orderwright.schemas import ORDER_KEY
+from orderwright.session import save_step
 
 
 def identity_edges(orders: DataFrame) -> DataFrame:
@@ -21,47 +23,20 @@ def identity_edges(orders: DataFrame) -> DataFrame:
     return phone.unionByName(email).distinct()
 
 
-def connected_orders(orders: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_orders(orders: DataFrame) -> DataFrame:
     """Connected components of orders linked through shared identifiers.
 
-    Min-label propagation on the order-identifier graph with pointer jumping: each
-    round, every identifier takes the smallest label among its orders, every order the
-    smallest label among its identifiers, and then the label of its label (labels are
-    order ids of the same component, so this halves chains and convergence takes a
-    logarithmic number of rounds in the component diameter). All steps are
-    aggregations or equi-joins: partial aggregation absorbs a hot identifier and
-    adaptive execution splits the skewed join partition of a large component. Each
-    round's labels are checkpointed to the shared checkpoint folder so the plan stays
-    one round deep. Returns ``source_order_id, cluster_id`` where ``cluster_id`` is the
-    smallest order id of the component; unlinked orders are their own component.
+    Every order of an identifier is tied to the smallest one, so an identifier of many
+    orders gives one edge per order. Returns ``source_order_id, cluster_id`` where
+    ``cluster_id`` is the smallest order id of the component; unlinked orders are their
+    own component.
     """
-    # The three identity columns are all the rounds read; keep them once (spilling to disk).
-    ids = orders.select(ORDER_KEY, "customer_unified_key", "email").persist()
-    edges = identity_edges(ids).persist()
-    labels = ids.select(F.col(ORDER_KEY).alias("node"), F.col(ORDER_KEY).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        ident_label = (edges.join(labels, "node")
-                       .groupBy("ident").agg(F.min("label").alias("ilabel")))
-        via_ident = (edges.join(ident_label, "ident")
-                     .groupBy("node").agg(F.min("ilabel").alias("best")))
-        step = labels.join(via_ident, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("best", "label")).alias("next"))
-        hop = step.select(F.col("node").alias("hop_node"), F.col("next").alias("hop_label"))
-        jumped = (step.join(hop, step["next"] == hop["hop_node"], "left")
-                  .select("node", F.least("next", F.coalesce("hop_label", "next")).alias("next"),
-                          "label"))
-        updated = jumped.select("node", F.col("next").alias("label"),
-                                (F.col("next") < F.col("label")).alias("__moved")).checkpoint()
-        moved = updated.where(F.col("__moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    edges.unpersist()
-    ids.unpersist()
-    return labels.select(F.col("node").alias(ORDER_KEY), F.col("label").alias("cluster_id"))
+    ids = save_step(orders.select(ORDER_KEY, "customer_unified_key", "email"), "order-identities")
+    edges = identity_edges(ids)
+    smallest = edges.groupBy("ident").agg(F.min("node").alias("low"))
+    found = connected_components(edges.join(smallest, "ident").select("node", "low"))
+    return (ids.select(F.col(ORDER_KEY).alias("node")).join(found, "node", "left")
+            .select(F.col("node").alias(ORDER_KEY), F.coalesce("component", "node").alias("cluster_id")))
 
 
 def identity_clusters(orders: DataFrame) -> DataFrame:

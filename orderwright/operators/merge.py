@@ -50,22 +50,13 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     return df.where(~F.coalesce(cond, F.lit(False)))
 
 
-# Largest number of distinct keys shipped to every task to split a large table without
-# shuffling it; beyond it the split is a shuffled join.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def split_by_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str],
-                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(df: DataFrame, key_rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows of ``df`` whose key is in ``key_rows`` and the rest.
 
-    The distinct keys are counted first; up to ``max_broadcast_keys`` they are broadcast,
-    so the large side is filtered where it lies instead of being shuffled.
+    Adaptive execution broadcasts the distinct keys when their measured size allows it.
     """
     distinct = key_rows.select(*keys).distinct()
-    n = distinct.count()
-    side = F.broadcast(distinct) if n <= max_broadcast_keys else distinct
-    return df.join(side, list(keys), "left_semi"), df.join(side, list(keys), "left_anti")
+    return df.join(distinct, list(keys), "left_semi"), df.join(distinct, list(keys), "left_anti")
 
 
 def _value(v: Any, dtype) -> Column:
@@ -99,10 +90,7 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
         key_ok_t = key_ok_t & F.col(k).isNotNull()
         key_ok_s = key_ok_s & F.col(k).isNotNull()
 
-    # Target rows whose key the source lacks are target-only whatever happens: they skip
-    # the join (kept or dropped below) instead of being shuffled to it.
-    t_keyed, t_untouched = split_by_keys(target.where(key_ok_t), source.where(key_ok_s), keys)
-    t = t_keyed.select(*[F.col(c).alias(_T + c) for c in cols], F.lit(True).alias("__t"))
+    t = target.where(key_ok_t).select(*[F.col(c).alias(_T + c) for c in cols], F.lit(True).alias("__t"))
     src_cols = [c for c in source.columns]
     # Rows per source key: an aggregation combined per task, joined back on the key, so a
     # hot key is never one task's buffer; the join leaves the source partitioned by key.
@@ -120,18 +108,17 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     in_t = F.col("__t").isNotNull()
     in_s = F.col("__s").isNotNull()
     matched = in_t & in_s
-    conflict = F.when(matched & (F.col("__n") > 1),
-                      F.raise_error(F.lit("merge conflict: a target row matched several "
-                                          "source rows")))
-
-    rows = joined
+    # As a filter the check runs whichever columns of the result are read.
+    message = F.lit("merge conflict: a target row matched several source rows")
+    rows = joined.where(F.when(matched & (F.col("__n") > 1), F.raise_error(message).cast("boolean"))
+                        .otherwise(F.lit(True)))
     if when_not_matched_by_source == DELETE:
         rows = rows.where(in_s)
     if when_not_matched is None:
         rows = rows.where(in_t)
 
     out: list[Column] = []
-    for i, c in enumerate(cols):
+    for c in cols:
         dtype = schema[c].dataType
         tcol = F.col(_T + c)
         scol = F.col(_S + c) if c in src_cols else F.lit(None).cast(dtype)
@@ -149,16 +136,10 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
         else:
             on_insert = F.lit(None).cast(dtype)
         value = F.when(matched, on_match).when(in_t, tcol).otherwise(on_insert)
-        if i == 0:
-            # Carry the conflict check in a column the result keeps.
-            value = F.coalesce(conflict.cast(dtype), value) if dtype is not None else value
         out.append(value.cast(dtype).alias(c))
     merged = rows.select(*out)
 
     parts = [merged]
-    # Target rows of keys the source lacks stay as they are, unless they are deleted.
-    if when_not_matched_by_source == KEEP:
-        parts.append(t_untouched.select(*cols))
     # Null-key rows never match: target ones are target-only, source ones source-only.
     # A side whose key columns cannot be null (by its schema) needs no such branch.
     t_nullable = any(target.schema[k].nullable for k in keys) if null_keys is None else null_keys

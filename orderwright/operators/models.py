@@ -128,8 +128,9 @@ BACKTEST_SCHEMA = T.StructType([
 
 
 def daily_province_orders(orders: DataFrame) -> DataFrame:
-    """Orders per folded province and creation day (a partially aggregated shuffle)."""
-    by_spelling = (orders.where(F.col("created_at").isNotNull() & F.col("city").isNotNull())
+    """Orders per folded province and creation day (a partially aggregated shuffle); orders
+    without a province are a group of their own."""
+    by_spelling = (orders.where(F.col("created_at").isNotNull())
                    .groupBy("city", F.to_date("created_at").alias("order_date"))
                    .agg(F.count(F.lit(1)).alias("orders")))
     return (by_spelling.withColumn("city", fold_name("city"))

@@ -44,8 +44,8 @@ _CLOSED_FROM_INSIDE = rf'^{_QUOTED_BODY}"[^,]*+(?:,{_FIELD})*+\z'
 # Field extraction over ',' + record: each match is a comma and one field (group 1), so
 # no match is empty and empty fields are never skipped.
 _FIELD_ITEM = rf',("{_QUOTED_BODY}"[^,]*+|[^,"][^,]*+|)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _BLANK = r"^\s*\z"
 
 
@@ -69,7 +69,7 @@ CHUNK_LINES = 65_536
 def clean_physical_lines(lines: DataFrame) -> DataFrame:
     """Drop one carriage return ending any line (the byte-order mark is handled with the
     file's first line in :func:`assemble_records`)."""
-    return lines.withColumn("line", F.regexp_replace(F.col("line"), "\r$", ""))
+    return lines.withColumn("line", F.regexp_replace(F.col("line"), r"\r\z", ""))
 
 
 def _with_prefix(df: DataFrame, a: str, b: str, window: Window, x: str, y: str) -> DataFrame:
@@ -267,10 +267,11 @@ def whole_files_to_lines(files: DataFrame) -> DataFrame:
     """Whole landed files (``path``, binary ``content``) -> physical lines
     (``file_name, line_no, line``).
 
-    Content is decoded as UTF-8 and split at line feeds, so line numbers follow the
+    Content is decoded as UTF-8, with a replacement character for each invalid byte sequence,
+    and split at line feeds, so line numbers follow the
     file; a final line feed ends the last line rather than starting an empty one.
     """
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\n\\z", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "\n\\z", "")
     named = files.select(file_name_of(F.col("path")).alias("file_name"), text.alias("value"))
     return (named.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))

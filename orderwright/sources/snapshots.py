@@ -58,7 +58,9 @@ def _read_history(spark: SparkSession, root: str) -> DataFrame | None:
         # Listing happens lazily in some cases; force the path check now.
         hist.inputFiles()
         return hist
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
