@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderwright.llm.tables import read_table
 
-SAMPLE_DOCS = 4000  # labelled documents of each class that the model is fitted on, at most
+SAMPLE_DOCS = 1500  # labelled documents of each class that the model is fitted on, at most
 SAMPLE_BYTES = 50_000  # longer documents are scored, but not learned from
 CACHED_WORDS = 1_000_000
 
@@ -131,10 +131,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Rows with null texts or labels teach nothing. With few toxic examples no word stands out, and every
     document scores low.
     """
-    marked = (docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES)
-              .join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id"))
-    texts = [[r.text for r in marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text")
-              .limit(SAMPLE_DOCS).collect()] for label in (1, 0)]
+    def sample(label: int) -> list[str]:
+        chosen = (labels.where(F.col("toxic") == label).select("doc_id").distinct()
+                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS))
+        found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        rows = found.where(F.octet_length("text") <= SAMPLE_BYTES).collect()
+        return [r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+
+    texts = [sample(1), sample(0)]
     return ToxicityModel.fit(*texts)
 
 
