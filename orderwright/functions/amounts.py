@@ -14,13 +14,3 @@ def total_payment(price: Column | str, fee: Column | str,
     """Price plus shipping fee; with ``discount`` (zero or negative) also added, a net total."""
     total = _col(price) + _col(fee)
     return total if discount is None else total + _col(discount)
-
-
-def cast_to_text(c: Column | str) -> Column:
-    """A value as text."""
-    return _col(c).cast("string")
-
-
-def concat_text(*cols: Column | str) -> Column:
-    """Concatenation of the columns' text (null if any is null)."""
-    return F.concat(*[cast_to_text(c) for c in cols])

@@ -54,9 +54,3 @@ def hours_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
 def case_flag(cond: Column) -> Column:
     """1 where ``cond`` holds, else 0 (an unknown condition counts as 0)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
-def date_parts(c: ColumnOrName) -> list[Column]:
-    """Year, month and hour of a timestamp, as three columns."""
-    ts = _col(c)
-    return [F.year(ts).alias("year"), F.month(ts).alias("month"), F.hour(ts).alias("hour")]

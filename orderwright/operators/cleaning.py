@@ -25,16 +25,6 @@ from orderwright.schemas import (
 )
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep only ``cols``, in that order."""
-    return df.select(*cols)
-
-
-def null_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is SQL null."""
-    return df.where(F.col(col).isNull())
-
-
 def required_present(cols: Sequence[str] = tuple(REQUIRED_COLUMNS)):
     """Condition that every column in ``cols`` is non-null."""
     cond = F.lit(True)
@@ -105,21 +95,11 @@ def fill_matching_type(df: DataFrame, value, cols: Sequence[str]) -> DataFrame:
     return df.na.fill(value, list(cols))
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns by ``mapping`` (old -> new)."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def add_placeholders(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     """Add all-null columns, each with a storable type."""
     return df.withColumns({c: F.lit(None).cast(t) for c, t in types.items()})
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Cast the named columns to the given types."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
 def parse_timestamps(df: DataFrame, cols: Sequence[str], fmt: str = EXPORT_TIME_FORMAT) -> DataFrame:
     """Parse the text columns ``cols`` as timestamps in ``fmt``; text that does not fit gives null."""
     return df.withColumns({c: parse_export_time(c, fmt) for c in cols})

@@ -17,18 +17,6 @@ from orderwright.operators.rollup import clean_orders
 from orderwright.schemas import EXPORT_TIME, ORDER_COLUMNS, ORDER_KEY, ORDER_KEY_LINE
 
 
-def latest_export_rows(updates: DataFrame, key: str = ORDER_KEY_LINE,
-                       time_col: str = EXPORT_TIME) -> DataFrame:
-    """Rows carried by the latest export of each key (all of them, repeats and conflicts included).
-
-    The latest export per key is an aggregation (combined per task before the shuffle),
-    joined back on (key, export time); adaptive execution splits the join partition of a
-    key that holds a large share of the rows.
-    """
-    latest = updates.groupBy(key).agg(F.max(time_col).alias(time_col))
-    return updates.join(latest, [key, time_col], "left_semi")
-
-
 def latest_order_updates(updates: DataFrame, keep_export_time: bool = False) -> DataFrame:
     """One current order row per order, rolled up from its most recent export.
 

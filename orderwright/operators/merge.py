@@ -169,11 +169,6 @@ def merge_sync(target: DataFrame, source: DataFrame, on: str | Sequence[str],
                  when_not_matched_by_source=DELETE, null_keys=null_keys)
 
 
-def merge_sync_views(spark, target: str, source: str, on: str | Sequence[str]) -> DataFrame:
-    """:func:`merge_sync` between two registered tables or views, by name."""
-    return merge_sync(spark.table(target), spark.table(source), on)
-
-
 def merge_assign(target: DataFrame, source: DataFrame, on: str | Sequence[str],
                  update: Mapping[str, Any], insert: Mapping[str, Any],
                  null_keys: bool | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from orderwright.functions.text import fold_name
 from orderwright.schemas import CANCELED_STATUS, ORDER_KEY
+from orderwright.session import save_step
 
 CATEGORICAL = ["Payment_method", "Shipping_method", "city"]
 NUMERIC = ["total_unit_price", "shipping_fee", "Total_discount", "line_count"]
@@ -107,7 +108,7 @@ def order_volume_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFram
     province's model sees one row per day, not per order; the per-province fits run in
     parallel as grouped pandas functions. Provinces are named by their folded spelling.
     """
-    daily = daily_province_orders(orders)
+    daily = save_step(daily_province_orders(orders), "daily-province-orders")
     end = daily.agg(F.max("order_date")).first()[0]
     if end is None:
         return orders.sparkSession.createDataFrame([], FORECAST_SCHEMA)
@@ -141,7 +142,7 @@ def forecast_backtest(orders: DataFrame, holdout_days: int = 28) -> DataFrame:
     """Fit each province's model without the last ``holdout_days`` of data and compare its
     forecast with the orders actually placed then: per province, the held-out days, the
     actual and forecast totals and the mean absolute daily error."""
-    daily = daily_province_orders(orders)
+    daily = save_step(daily_province_orders(orders), "daily-province-orders")
     end = daily.agg(F.max("order_date")).first()[0]
     if end is None:
         return orders.sparkSession.createDataFrame([], BACKTEST_SCHEMA)

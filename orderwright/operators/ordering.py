@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def sort_rows(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Global sort (range-partitioned) on the given keys."""
-    return df.orderBy(*keys)
-
-
 def top_k(df: DataFrame, by: str, n: int, tiebreak: Sequence[Column] = ()) -> DataFrame:
     """The ``n`` rows with the largest ``by``, ties broken by ``tiebreak``.
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderwright.operators.cleaning import constant_columns
-from orderwright.operators.merge import split_by_keys, upsert
+from orderwright.operators.merge import split_by_keys
 from orderwright.schemas import (
     EFFECTIVE_TS,
     EXPIRY_TS,
@@ -43,11 +43,6 @@ def same_values(cols: Sequence[str], other: dict[str, Column]) -> Column:
     return cond
 
 
-def scd1_apply(dim: DataFrame, changes: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Type 1: overwrite matched rows with the change, insert new keys, keep the rest."""
-    return upsert(dim, changes, keys)
-
-
 def scd2_init(df: DataFrame, effective_ts: str = SCD2_INITIAL_EFFECTIVE) -> DataFrame:
     """Initial load: every row current, valid from ``effective_ts`` to the open end."""
     return constant_columns(df, {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwright.operators import feed
-from orderwright.session import new_job_folder, use_job_time_zone
+from orderwright.session import new_job_folder, save_step, use_job_time_zone
 from orderwright.sources.tables import read_order_updates
 
 
@@ -23,7 +23,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines listed twice in one export with different values; their rows go to quarantine."""
     updates = read_order_updates(spark, data_dir)
-    conflicts = feed.conflicting_listings(updates)
+    conflicts = save_step(feed.conflicting_listings(updates), "conflicting-listings")
     folder = new_job_folder(spark, "feed_conflicts")
     keys = ["orderItemId", "exportedAt"]
     updates.join(conflicts.select(*keys), keys, "left_semi").write.parquet(f"{folder}/quarantine")

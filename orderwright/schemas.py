@@ -44,15 +44,6 @@ EXPORT_TIME = "exportedAt"
 ORDER_UPDATE_SCHEMA = T.StructType(
     ORDER_LINE_SCHEMA.fields + [T.StructField(EXPORT_TIME, T.TimestampType(), True)])
 
-# The 21 working columns the order roll-up reads from a line.
-WORKING_COLUMNS = [
-    "deliveryType", "createTime", "updateTime", "orderNumber", "deliveredDate",
-    "customerName", "customerEmail", "shippingName", "shippingAddress",
-    "shippingAddress3", "shippingAddress4", "shippingAddress5", "billingPhone",
-    "payMethod", "unitPrice", "sellerDiscountTotal", "shippingFee", "status",
-    "buyerFailedDeliveryReturnInitiator", "buyerFailedDeliveryReason", "sellerNote",
-]
-
 # Lines missing any of these are dropped before the roll-up.
 REQUIRED_COLUMNS = ["deliveryType", "createTime", "orderNumber"]
 

@@ -77,10 +77,6 @@ def _versions(spark: SparkSession, root: str, at: datetime | None = None) -> lis
     return sorted({r["version"] for r in hist.select("version").collect()})
 
 
-def table_exists(spark: SparkSession, root: str) -> bool:
-    return bool(_versions(spark, root))
-
-
 def stage_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version's data without committing it; returns its number.
 

@@ -35,19 +35,3 @@ def read_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text of export files, one row per physical line."""
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, EXPORT_CSV_LINES))
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Every row and column of a registered table or view."""
-    return spark.table(name)
-
-
-def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Bind (or rebind) ``df`` to a session view and run ``sql`` over it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(sql)
-
-
-def cached_scan(df: DataFrame) -> DataFrame:
-    """Keep a table in executor memory (spilling to disk) for reuse by several jobs."""
-    return df.persist()

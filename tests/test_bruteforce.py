@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderwright.functions.text import fold_text
+from orderwright.functions.text import fold_name, fold_text
 from orderwright.operators import scd
 from orderwright.plans import analytics, cleaning, dimensions, reports
+from orderwright.plans.cleaning import order_table
 from orderwright.schemas import ORDER_COLUMNS
 from orderwright.sources import export_files as ef
 from orderwright.sources.tables import read_export_lines
@@ -324,3 +325,9 @@ def test_forecast_backtest_reports_each_province(spark, sf01):
     assert set(bt["city"]) <= set(fc["city"]) and len(bt) > 0
     assert (bt["days"] == 28).all() and (bt["mean_abs_error"] >= 0).all()
     assert (bt["forecast_orders"] >= 0).all()
+    placed = (order_table(spark, sf01).where("created_at is not null")
+              .select(fold_name("city").alias("city"), F.to_date("created_at").alias("day")).toPandas())
+    late = placed[pd.to_datetime(placed["day"]) > pd.to_datetime(placed["day"]).max() - pd.Timedelta(days=28)]
+    counts = late["city"].value_counts().to_dict()
+    assert {r.city: r.actual_orders for r in bt.itertuples() if r.city} == {
+        c: float(counts.get(c, 0)) for c in bt["city"] if c}
