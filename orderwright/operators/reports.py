@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderwright.functions.dates import case_flag, format_month, month_plus_year
+from orderwright.functions.dates import case_flag, format_month, hours_between, month_plus_year
 from orderwright.functions.text import is_blank
 from orderwright.operators.ordering import top_k
 from orderwright.schemas import CANCELED_STATUS
@@ -152,3 +152,21 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_order"),
         F.count_distinct("city").alias("provinces"),
     )
+
+
+def delivery_sla(orders: DataFrame, promises: DataFrame) -> DataFrame:
+    """Delivered orders and those within their promised days, per province and delivery type.
+
+    Orders without a promise, a creation time or a real delivery date are left out.
+    """
+    delivered = orders.where(
+        (F.col("status") == "delivered") & F.col("created_at").isNotNull()
+        & (F.col("delivered_date") >= F.lit("2001-01-01").cast("timestamp")))
+    promised = promises.where(F.col("promisedDays").isNotNull()).select(
+        F.col("orderNumber").alias("source_order_id"), "promisedDays")
+    on_time = hours_between("delivered_date", "created_at") <= 24 * F.col("promisedDays")
+    return (delivered.select("source_order_id", "city", "Shipping_method", "created_at", "delivered_date")
+            .join(promised, "source_order_id")
+            .groupBy("city", "Shipping_method")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(on_time).alias("on_time"))
+            .withColumn("share", F.col("on_time") / F.col("orders")))

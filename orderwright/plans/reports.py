@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from orderwright.operators import reports as rep
 from orderwright.operators.ordering import random_rows
 from orderwright.plans.cleaning import order_table
+from orderwright.sources.tables import read_delivery_promises
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +101,8 @@ def delivery_lead_time_by_province(spark: SparkSession, data_dir: str) -> DataFr
     return delivered.groupBy("city").agg(
         F.count(F.lit(1)).alias("orders"), F.avg(hours).alias("avg_hours"),
         F.max(hours).alias("max_hours"))
+
+
+def delivery_sla_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delivered orders within their promised days, per province and delivery type."""
+    return rep.delivery_sla(order_table(spark, data_dir), read_delivery_promises(spark, data_dir))

@@ -16,6 +16,7 @@ EXPORT_LINES_SCHEMA = T.StructType([
 ORDER_LINES = "order_lines"
 ORDER_UPDATES = "order_updates"
 EXPORT_CSV_LINES = "export_csv_lines"
+DELIVERY_PROMISES = "delivery_promises"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,3 +36,9 @@ def read_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text of export files, one row per physical line."""
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, EXPORT_CSV_LINES))
+
+
+def read_delivery_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days promised at checkout, at most one row per order."""
+    schema = "orderNumber bigint, promisedDays bigint"
+    return spark.read.schema(schema).parquet(table_path(data_dir, DELIVERY_PROMISES))

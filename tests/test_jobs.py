@@ -1,11 +1,13 @@
 """Jobs that sample, profile or describe order lines and export files."""
 
+from datetime import timedelta
+
 import pytest
 
 from orderwright.plans import cleaning, reports
 from orderwright.schemas import ORDER_LINE_COLUMNS
 from orderwright.sources import export_files as ef
-from orderwright.sources.tables import read_order_lines
+from orderwright.sources.tables import read_delivery_promises, read_order_lines
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,19 @@ def test_line_profile(spark, sf001):
         for name, value in (("count", len(values)), ("mean", values.mean()), ("stddev", values.std()),
                             ("min", values.min()), ("max", values.max())):
             assert found[name][column] == pytest.approx(value, rel=1e-9)
+
+
+def test_delivery_sla(spark, sf001):
+    promises = {r.orderNumber: r.promisedDays for r in read_delivery_promises(spark, sf001).collect()}
+    expected = {}
+    for o in cleaning.order_table(spark, sf001).collect():
+        days = promises.get(o.source_order_id)
+        if o.status != "delivered" or not o.created_at or o.delivered_date.year < 2001 or days is None:
+            continue
+        counts = expected.setdefault((o.city, o.Shipping_method), [0, 0])
+        counts[0] += 1
+        counts[1] += o.delivered_date - o.created_at <= timedelta(days=days)
+    found = reports.delivery_sla_by_method(spark, sf001).collect()
+    assert {(r.city, r.Shipping_method): [r.orders, r.on_time] for r in found} == expected
+    assert all(r.share == r.on_time / r.orders for r in found)
+    assert 0 < sum(r.on_time for r in found) < sum(r.orders for r in found)
