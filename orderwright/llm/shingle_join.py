@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderwright.llm.tables import read_table
 from orderwright.llm.words import WHITE_SPACE, chunks, mix, separator_table, split_words
-from orderwright.operators.components import connected_components
+from orderwright.operators.components import linked_in_groups
 from orderwright.session import save_step
 
 SHINGLE_WORDS = 5
@@ -167,10 +167,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     document when they share a text. Other columns of docs are ignored.
 
     Equal sets are merged first, so thousands of copies count as one document from then on. In
-    a group of equal segments that is still large, members are compared with the group's
-    most shared member instead of with each other: first each document in its largest group, which
-    joins most of a family of copies, then all in the groups that still hold several components. As
-    long as that finds new links, those are searched again around their next such member.
+    a group of equal segments that is still large, each document first meets the most shared member
+    of its largest group, which joins most of a family of copies. Then groups that still hold several
+    components are searched until each has one, or all its members have met.
     """
     docs = docs.select("doc_id", "text")
     sets = save_step(docs.mapInArrow(
@@ -197,21 +196,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     largest = large.groupBy("doc_id", "size", "component").agg(
         F.max_by("signature", F.struct("members", "signature")).alias("signature"))
     links = save_step(_links(pairs.unionByName(_leader_pairs(largest, _leaders(large))).distinct(), texts), "links")
-    while True:
-        component = connected_components(links)
-        large = (large.drop("component").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                 .withColumn("component", F.coalesce("component", "doc_id")))
-        open_groups = (large.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                       .where("low != high").select("signature"))
-        large = save_step(large.join(open_groups, "signature", "left_semi"), "open-groups")
-        leaders = _leaders(large)
-        more = save_step(_links(_leader_pairs(large, leaders), texts), "links")
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        # A leader has now met all others in its group.
-        large = large.join(leaders.select("signature", F.col("top.doc_id").alias("doc_id")),
-                           ["signature", "doc_id"], "left_anti")
+    members = large.select(F.col("signature").alias("group"), F.col("doc_id").alias("node"), "size")
+    component = linked_in_groups(members, links, 75, lambda pairs: _links(pairs, texts))
     found = (member.join(component.withColumnRenamed("node", "first"), "first", "left")
              .select("doc_id", F.coalesce("component", "first").alias("component_id")).distinct())
     return (sets.select("doc_id", "n_shingles").join(found, "doc_id", "left")

@@ -55,6 +55,24 @@ def test_equals_brute_force(spark):
     assert kept == {c for _, c in expected.values()}
 
 
+def test_links_among_members_of_a_large_group(spark):
+    # Invented documents on one template: just too different from each other, but for a few closer pairs.
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("abcdefghijkl", k=6))
+    template = [word() for _ in range(80)]
+    rows = []
+    for i in range(40):
+        own = [word() for _ in range(18)]
+        rows.append((2 * i, " ".join(template + own)))
+        if i % 4 == 0:
+            rows.append((2 * i + 1, " ".join(template + own[:9] + [word() for _ in range(9)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    expected = brute_force(rows)
+    assert len({c for _, c in expected.values()}) == 40
+    assert found == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(docs).count() == 0
