@@ -32,6 +32,8 @@ MOST_UNPACKED = 256 << 20
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A further line of wrapped base64; a quote or a tag may follow the last one.
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})")
 _BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 _URL_SAFE = str.maketrans("-_", "+/")
 
@@ -107,6 +109,37 @@ def _unpack(data: bytes, room: int) -> tuple[bytes, str]:
     return data, path
 
 
+def _wrapped_lines(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """Places of the lines of base64 that ``first`` begins: all are equally wide, the last may be shorter."""
+    lines, width = [first.span()], len(first[0])
+    while text[lines[-1][1] - 1] != "=" and lines[-1][1] - lines[-1][0] == width:
+        following = _NEXT_LINE.match(text, lines[-1][1])
+        if not following or len(following[1]) > width:
+            break
+        lines.append(following.span(1))
+    return lines
+
+
+def _decode(layer: Layer, lines: list[tuple[int, int]], room: int) -> tuple[Layer, int] | None:
+    """The text that these lines of base64 wrap, and its size in bytes; None where they wrap no text."""
+    body = "".join(layer.text[a:b] for a, b in lines).rstrip("=").translate(_URL_SAFE)
+    body = body[:len(body) - (len(body) % 4 == 1)]
+    try:
+        data, path = _unpack(base64.b64decode(body + "=" * (-len(body) % 4)), room)
+        plain = data.decode()
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+    if not plain or _BINARY.search(plain):
+        return None
+    if path or len(plain) != len(data):
+        units = [layer.span(lines[0][0], lines[-1][1])] * len(plain)
+    else:  # three characters come from four
+        at = [i for a, b in lines for i in range(a, b)]
+        units = [layer.span(at[i], at[min(i + 4, len(at)) - 1] + 1)
+                 for i in range(0, len(at), 4) for _ in range(3)][:len(plain)]
+    return Layer(plain, [a for a, _ in units], [b for _, b in units], layer.path + "base64/" + path, layer), len(data)
+
+
 def scan_text(text: str) -> list[tuple[str, int, int, str]]:
     """All findings as (kind, start, end, path), in code points of ``text``, by start and kind.
 
@@ -125,27 +158,25 @@ def scan_text(text: str) -> list[tuple[str, int, int, str]]:
         inner = []
         if "%" in layer.text or "\\" in layer.text:
             inner.append(_unescape(layer))
+        decoded = tried = 0  # ends of the wrapped base64 that was decoded, or taken line by line
         for m in _BASE64.finditer(layer.text):
-            body = m[0].rstrip("=").translate(_URL_SAFE)
-            body = body[:len(body) - (len(body) % 4 == 1)]
-            try:
-                data, path = _unpack(base64.b64decode(body + "=" * (-len(body) % 4)), room)
-                plain = data.decode()
-            except (binascii.Error, UnicodeDecodeError):
-                continue
-            except OverflowError:
-                found.setdefault((*layer.span(*m.span()), "bomb"), layer.path + "base64/")
-                continue
-            if not plain or _BINARY.search(plain):
+            if m.start() < decoded:
                 continue
-            room -= len(data)
-            if path or len(plain) != len(data):
-                units = [layer.span(*m.span())] * len(plain)
-            else:  # three characters come from four
-                units = [layer.span(at, min(at + 4, m.end()))
-                         for at in range(m.start(), m.end(), 4) for _ in range(3)][:len(plain)]
-            inner.append(Layer(plain, [a for a, _ in units], [b for _, b in units],
-                               layer.path + "base64/" + path, layer))
+            lines = [m.span()] if m.start() < tried else _wrapped_lines(layer.text, m)
+            tried = max(tried, lines[-1][1])
+            # The last line may be a word that follows the base64.
+            for some in [lines, lines[:-1], lines[:1]][:len(lines)]:
+                try:
+                    plain = _decode(layer, some, room)
+                except OverflowError:
+                    found.setdefault((*layer.span(some[0][0], some[-1][1]), "bomb"), layer.path + "base64/")
+                    decoded = some[-1][1]
+                    break
+                if plain:
+                    inner.append(plain[0])
+                    room -= plain[1]
+                    decoded = some[-1][1]
+                    break
         work += [x for x in inner if x and not x.repeats()]
     order = [*KINDS, "bomb"]
     return sorted(((kind, start, end, path) for (start, end, kind), path in found.items()),

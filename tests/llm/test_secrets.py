@@ -41,6 +41,22 @@ def test_nested_layers_map_to_the_text():
     assert [text[a:b] for _, a, b, _ in scan_text(text)] == ["secret%3Dabcdef"]
 
 
+def test_wrapped_base64_is_one_payload():
+    inner = "".join(f"line {i} of some text\n" for i in range(9)) + f"secret={'q' * 90} {KEY} end"
+    for data, path in ((inner.encode(), "base64/"), (gzip.compress(inner.encode()), "base64/compressed/")):
+        for end in ("\n", "\r\n", "\n  "):
+            token = end.join(re.findall(".{1,64}", base64.b64encode(data).decode()))
+            for after in ("\nThanks\n", " end", "\n-----END X-----"):
+                text = f"öö\n{token}{after}"
+                found = scan_text(text)
+                assert [(k, p) for k, _, _, p in found] == [("assign", path), ("access", path)]
+                assert all(3 <= a < b <= 3 + len(token) for _, a, b, _ in found)
+                if path == "base64/":
+                    a, b = found[0][1:3]
+                    joined = re.sub(r"\s", "", text[a:b])
+                    assert f"secret={'q' * 90}".encode() in base64.b64decode(joined)
+
+
 def test_bombs_are_reported(monkeypatch):
     monkeypatch.setattr(secrets, "MOST_UNPACKED", 1000)
     token = base64.b64encode(gzip.compress(b"a" * 5000)).decode()
