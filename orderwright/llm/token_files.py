@@ -30,6 +30,11 @@ TEXTS_AT_ONCE = 256
 END_ID = 2
 
 
+def _narrow(width: int) -> type:
+    """The smaller type that holds numbers of so many bits; half the bytes move half as long."""
+    return np.uint16 if width <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Whole numbers as bit-planes, from the highest bit down, in one compressed byte string.
 
@@ -52,18 +57,19 @@ class WaveletMatrix:
     @staticmethod
     def pack(values: np.ndarray) -> bytes:
         width = max(1, int(values.max(initial=0)).bit_length())
+        values = values.astype(_narrow(width))
         blocks = -(-len(values) // (8 * BLOCK_BYTES))
         packer = zstandard.ZstdCompressor(level=1)
         zeros, ones, parts = [], [], []
         for bit in reversed(range(width)):
-            high = (values >> bit & 1).astype(bool)
+            high = values & values.dtype.type(1 << bit) != 0
             plane = np.packbits(high, bitorder="little")
             starts = np.arange(blocks) * BLOCK_BYTES
             counts = np.add.reduceat(np.bitwise_count(plane), starts, dtype=np.int64) if blocks else []
             ones.append(np.cumsum([0, *counts]))
             zeros.append(len(values) - ones[-1][-1])
             parts += [packer.compress(plane[s:s + BLOCK_BYTES].tobytes()) for s in starts]
-            values = np.concatenate([values[~high], values[high]])
+            values = np.concatenate([values.take(np.flatnonzero(~high)), values.take(np.flatnonzero(high))])
         head = [[len(high), width, blocks, 8 * BLOCK_BYTES], zeros, *ones, np.cumsum([len(p) for p in parts])]
         return np.concatenate(head).astype("<i8").tobytes() + b"".join(parts)
 
@@ -133,14 +139,15 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All values in order, by undoing the planes from the last to the first."""
-        values = np.zeros(self.length, np.uint32)
+        values = np.zeros(self.length, _narrow(self.width))
         for plane in reversed(range(self.width)):
             parts = [self._bits(plane, b) for b in range(self.blocks)]
-            high = np.concatenate([np.zeros(0, np.uint8), *parts])[:self.length].astype(bool)
+            high = np.concatenate([np.zeros(0, np.uint8), *parts])[:self.length].view(bool)
+            values[self.zeros[plane]:] |= values.dtype.type(1 << (self.width - 1 - plane))
             below, values = values, np.empty_like(values)
             values[~high] = below[:self.zeros[plane]]
-            values[high] = below[self.zeros[plane]:] | np.uint32(1 << (self.width - 1 - plane))
-        return values
+            values[high] = below[self.zeros[plane]:]
+        return values.astype(np.uint32)
 
 
 @lru_cache(maxsize=2)
