@@ -26,7 +26,11 @@ def latest_order_updates(updates: DataFrame, keep_export_time: bool = False) ->
     per order, so no step holds one order's rows in a single group. With
     ``keep_export_time`` the export time follows the 36 order columns.
     """
-    per_export = clean_orders(updates, extra_keys=[EXPORT_TIME])
+    return latest_of_exports(export_batches(updates), keep_export_time)
+
+
+def latest_of_exports(per_export: DataFrame, keep_export_time: bool = False) -> DataFrame:
+    """The latest of each order's rows from :func:`export_batches`."""
     kept = ORDER_COLUMNS + ([EXPORT_TIME] if keep_export_time else [])
     latest = per_export.groupBy(ORDER_KEY).agg(
         F.max_by(F.struct(*[c for c in kept if c != ORDER_KEY]), F.col(EXPORT_TIME)).alias("__row"))

@@ -10,11 +10,13 @@ Null keys never match. Rows with a null key are routed around the join (as
 target-only or source-only rows) so they cannot pile up in the one reducer that
 ``hash(null)`` selects; a side whose schema rules out null keys skips that branch, and
 for Parquet tables the branch's ``IS NULL`` filter is pushed into the scan, where row
-groups without nulls are skipped. Target rows whose key the source lacks never reach the
-join: the source's distinct keys split the target (broadcast behind a count check), so a
-small change set shuffles only the rows it touches. Source rows per key are counted by an
-aggregation and joined back on the key; the merge join reuses that key partitioning. A
-target row matching several source rows fails the job when the result is computed.
+groups without nulls are skipped. Source rows per key are counted by an aggregation and
+joined back on the key; the merge join reuses that key partitioning. A target row matching
+several source rows fails the job when the result is computed.
+
+Merges that take whole source rows (update all, insert all) need no such join: their result
+is the source itself, beside the target rows whose key the source lacks. The source is read
+twice, so callers hand in a saved one where it is costly to compute.
 """
 
 from __future__ import annotations
@@ -63,6 +65,33 @@ def _value(v: Any, dtype) -> Column:
     return v if isinstance(v, Column) else F.lit(v).cast(dtype)
 
 
+def _conflict(condition: Column, otherwise: Column) -> Column:
+    """A filter that fails the job where the condition holds, whichever columns are read."""
+    message = F.lit("merge conflict: a target row matched several source rows")
+    return F.when(condition, F.raise_error(message).cast("boolean")).otherwise(otherwise)
+
+
+def _replace_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: bool,
+                  null_keys: bool | None) -> DataFrame:
+    """All source rows, and the target rows without a source row if they are to be kept."""
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    per_key = source.where(known).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    taken = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    if not keep:  # only the target's keys are read, to find conflicts
+        several = per_key.where("__n > 1").select(*keys, F.col(keys[0]).alias("__source_key"))
+        # The check names columns of both sides, so that it is made on matched rows only.
+        checked = (target.select(*keys, F.col(keys[0]).alias("__target_key")).where(known).join(several, list(keys))
+                   .where(_conflict(F.col("__target_key") == F.col("__source_key"), F.lit(False))).select(*keys))
+        return taken.unionByName(checked, allowMissingColumns=True)
+    others = (target.where(known).join(per_key, list(keys), "left")
+              .where(_conflict(F.col("__n") > 1, F.col("__n").isNull())).select(*target.columns))
+    if null_keys or (null_keys is None and any(target.schema[k].nullable for k in keys)):
+        others = others.unionByName(target.where(~known))
+    return others.unionByName(taken)
+
+
 def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
           when_matched: str | Mapping[str, Any] | None = UPDATE_ALL,
           when_not_matched: str | Mapping[str, Any] | None = INSERT_ALL,
@@ -81,6 +110,8 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     null-key rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if when_matched == UPDATE_ALL and when_not_matched == INSERT_ALL:
+        return _replace_rows(target, source, keys, when_not_matched_by_source == KEEP, null_keys)
     cols = target.columns
     schema = target.schema
 
@@ -108,10 +139,7 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], *,
     in_t = F.col("__t").isNotNull()
     in_s = F.col("__s").isNotNull()
     matched = in_t & in_s
-    # As a filter the check runs whichever columns of the result are read.
-    message = F.lit("merge conflict: a target row matched several source rows")
-    rows = joined.where(F.when(matched & (F.col("__n") > 1), F.raise_error(message).cast("boolean"))
-                        .otherwise(F.lit(True)))
+    rows = joined.where(_conflict(matched & (F.col("__n") > 1), F.lit(True)))
     if when_not_matched_by_source == DELETE:
         rows = rows.where(in_s)
     if when_not_matched is None:

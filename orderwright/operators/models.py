@@ -1,4 +1,4 @@
-"""Predictive jobs: order cancellation risk and daily order volume forecasts."""
+"""Predictive jobs: cancellation risk, repeat purchases and daily order volume."""
 
 from __future__ import annotations
 
@@ -6,14 +6,11 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from orderwright.functions.text import fold_name
+from orderwright.operators.logistic import add_category_odds, fit_logistic, logistic
 from orderwright.schemas import CANCELED_STATUS, ORDER_KEY
 from orderwright.session import save_step
 
@@ -21,48 +18,75 @@ CATEGORICAL = ["Payment_method", "Shipping_method", "city"]
 NUMERIC = ["total_unit_price", "shipping_fee", "Total_discount", "line_count"]
 
 
-def cancellation_features(orders: DataFrame, line_counts: DataFrame) -> DataFrame:
-    """Orders with the model's inputs: categories, log amounts, line count and the label."""
-    df = orders.join(line_counts, ORDER_KEY, "left")
-    return df.select(
-        ORDER_KEY, "created_at",
-        *[F.when(F.col(c).isNull(), F.lit("<null>")).when(F.col(c) == "", F.lit("<empty>"))
-          .otherwise(F.col(c)).alias(c) for c in CATEGORICAL],
-        F.log1p(F.greatest(F.col("total_unit_price").cast("double"), F.lit(0.0))).alias("total_unit_price"),
-        F.log1p(F.greatest(F.col("shipping_fee").cast("double"), F.lit(0.0))).alias("shipping_fee"),
-        F.log1p(F.greatest(-F.col("Total_discount").cast("double"), F.lit(0.0))).alias("Total_discount"),
-        F.log1p(F.coalesce(F.col("line_count"), F.lit(1)).cast("double")).alias("line_count"),
-        (F.col("status") == F.lit(CANCELED_STATUS)).cast("double").alias("label"),
+def _log_amount(amount: Column) -> Column:
+    return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
+
+
+def cancellation_features(orders: DataFrame) -> DataFrame:
+    """Orders (with their ``line_count``) as the model's inputs: categories, log amounts and the label."""
+    return orders.select(
+        ORDER_KEY, "created_at", *CATEGORICAL,
+        _log_amount(F.coalesce("total_unit_price", F.lit(0))).alias("total_unit_price"),
+        _log_amount(F.coalesce("shipping_fee", F.lit(0))).alias("shipping_fee"),
+        _log_amount(-F.coalesce("Total_discount", F.lit(0))).alias("Total_discount"),
+        _log_amount(F.coalesce("line_count", F.lit(1))).alias("line_count"),
+        F.coalesce((F.col("status") == F.lit(CANCELED_STATUS)).cast("double"), F.lit(0.0)).alias("label"),
     )
 
 
 def cancellation_model(features: DataFrame, train_before: str = "2023-01-01",
                        score_year: int = 2023) -> DataFrame:
-    """Train a logistic regression on orders created before ``train_before`` and score
-    every order created in ``score_year``: ``source_order_id, p_cancel``.
+    """Learn from orders created before ``train_before`` and score every order created in
+    ``score_year``: ``source_order_id, p_cancel``.
+
+    ``features`` comes from :func:`cancellation_features`; training reads it several times, so
+    callers hand in a saved table.
+    """
+    known = features.where(F.col("created_at") < F.lit(train_before).cast("timestamp"))
+    scored = features.where(F.year("created_at") == F.lit(score_year))
+    train = save_step(add_category_odds(known, known, CATEGORICAL, "label"), "cancellation-training")
+    inputs = CATEGORICAL + NUMERIC
+    coefficients = fit_logistic(train, inputs, "label")
+    return (add_category_odds(scored, known, CATEGORICAL, "label")
+            .select(ORDER_KEY, logistic(coefficients, inputs).alias("p_cancel")))
+
+
+REPURCHASE_INPUTS = ["orders", "recent_orders", "months", "spend", "days_since_last", "days_known"]
+
+
+def customer_history(customer_days: DataFrame, until: date, recent_days: int = 182) -> DataFrame:
+    """What is known of each customer before ``until``, from one row per customer and order day."""
+    end = F.lit(until)
+    recent = F.datediff(end, "order_date") <= recent_days
+    return (customer_days.where(F.col("order_date") < end).groupBy("customer_unified_key").agg(
+        F.log1p(F.sum("orders").cast("double")).alias("orders"),
+        F.log1p(F.sum(F.when(recent, F.col("orders")).otherwise(0)).cast("double")).alias("recent_orders"),
+        F.log1p(F.count_distinct(F.trunc("order_date", "month")).cast("double")).alias("months"),
+        _log_amount(F.sum("spend")).alias("spend"),
+        F.log1p(F.datediff(end, F.max("order_date")).cast("double")).alias("days_since_last"),
+        F.log1p(F.datediff(end, F.min("order_date")).cast("double")).alias("days_known")))
+
+
+def repurchase_model(orders: DataFrame, score_at: date, train_at: date) -> DataFrame:
+    """The chance that a customer orders again in the half year after ``score_at``.
 
-    ``features`` comes from :func:`cancellation_features`; training passes over it many
-    times, so callers hand in a materialised table rather than a long lineage.
-    Categories are one-hot encoded (unseen ones fall into a spare slot); amounts enter
-    as logarithms. Training and scoring are distributed Spark ML stages.
+    The model learns from customers as they stood at ``train_at`` and whether they ordered from then up to
+    ``score_at``; it then scores every customer known before ``score_at``. No later order is read.
+    Customers without a key, and orders without a creation time, take no part.
     """
-    data = features.where(F.col("created_at").isNotNull())
-    train = data.where(F.col("created_at") < F.lit(train_before).cast("timestamp"))
-    score = data.where(F.year("created_at") == F.lit(score_year))
-    if train.limit(1).count() == 0:
-        # Nothing to learn from: every scored order gets the same (zero) risk.
-        return score.select(ORDER_KEY, F.lit(0.0).alias("p_cancel"))
-    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC,
-                              outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, tol=1e-5,
-                                 regParam=0.001)]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(score)
-    return scored.select(ORDER_KEY, vector_to_array("probability")[1].alias("p_cancel"))
+    # One row per customer and day, so a reseller with a tenth of all orders is a few hundred rows.
+    days = save_step(
+        orders.where(F.col("customer_unified_key").isNotNull() & (F.col("created_at") < F.lit(score_at)))
+        .groupBy("customer_unified_key", F.to_date("created_at").alias("order_date"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("Total_payment"), F.lit(0)).alias("spend")),
+        "customer-days")
+    again = days.where(F.col("order_date") >= F.lit(train_at)).select("customer_unified_key").distinct()
+    train = save_step(
+        customer_history(days, train_at).join(again.withColumn("again", F.lit(1.0)), "customer_unified_key", "left")
+        .withColumn("again", F.coalesce("again", F.lit(0.0))), "repurchase-training")
+    coefficients = fit_logistic(train, REPURCHASE_INPUTS, "again")
+    return customer_history(days, score_at).select(
+        "customer_unified_key", logistic(coefficients, REPURCHASE_INPUTS).alias("p_repurchase"))
 
 
 # Sale days of the marketplace calendar: month number equal to day (9/9, 10/10, 11/11, 12/12).

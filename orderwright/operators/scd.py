@@ -14,6 +14,7 @@ Type 2 validity intervals are ``[effective_ts, expiry_ts)``; the open end is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -122,6 +123,26 @@ def scd2_as_of(dim: DataFrame, ts: str | Column) -> DataFrame:
     return dim.where((F.col(EFFECTIVE_TS) <= at) & (at < F.col(EXPIRY_TS)))
 
 
+def scd2_counts_by_day(dim: DataFrame, column: str, first: date, last: date) -> DataFrame:
+    """How many keys had each value of ``column`` at the end of every day: ``day``, the column and ``n``.
+
+    A version counts on a day if it was valid just before the midnight that ends it. Each version adds 1 on
+    the day it starts and takes 1 off on the day it ends; running sums over those few days per value then
+    hold until the next change. Values that no version has on a day have no row for it.
+    """
+    starts, ends = F.to_date(EFFECTIVE_TS), F.to_date(EXPIRY_TS)
+    steps = F.array(F.struct(F.greatest(starts, F.lit(first)).alias("day"), F.lit(1).alias("n")),
+                    F.struct(F.greatest(ends, F.lit(first)).alias("day"), F.lit(-1).alias("n")))
+    changes = (dim.where(starts < ends).select(column, F.explode(steps).alias("step"))
+               .where(F.col("step.day") <= F.lit(last))
+               .groupBy(column, "step.day").agg(F.sum("step.n").alias("change")))
+    by_day = Window.partitionBy(column).orderBy("day")  # at most one row per value and day
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last))
+    return (changes.withColumns({"n": F.sum("change").over(by_day), "until": until})
+            .where(F.col("n") > 0)
+            .select(F.explode(F.sequence("day", "until")).alias("day"), column, "n"))
+
+
 def scd2_problems(dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Integrity problems of a type 2 dimension, one row per key and problem.
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderwright.operators import analytics as an
 from orderwright.operators import models
-from orderwright.operators.cleaning import prepare_lines
+from orderwright.operators.baskets import bought_together
+from orderwright.operators.cleaning import prepare_lines, require_columns
+from orderwright.operators.rollup import finish_orders, rollup_orders
 from orderwright.plans.cleaning import order_table
-from orderwright.schemas import ORDER_KEY
-from orderwright.session import new_job_folder
+from orderwright.schemas import ORDER_SUMS
+from orderwright.session import save_step, use_job_time_zone
 from orderwright.sources.tables import read_order_lines
 
 
@@ -43,23 +47,26 @@ def revenue_by_province_normalized(spark: SparkSession, data_dir: str) -> DataFr
     return an.revenue_by_province_normalized(order_table(spark, data_dir))
 
 
-def line_counts_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = prepare_lines(read_order_lines(spark, data_dir))
-    return lines.groupBy(F.col("orderNumber").alias(ORDER_KEY)).agg(
-        F.count(F.lit(1)).alias("line_count"))
-
-
 def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation probability of every order created in 2023, learned from earlier orders.
 
-    The per-order features are written once to the job folder and read back, so the
-    training iterations scan a small table instead of re-running the roll-up.
+    The roll-up counts each order's lines along the way; its result is saved, as training reads it
+    several times.
     """
-    folder = new_job_folder(spark, "cancellation_model")
-    models.cancellation_features(order_table(spark, data_dir),
-                                 line_counts_per_order(spark, data_dir)).write.parquet(
-        f"{folder}/features")
-    return models.cancellation_model(spark.read.parquet(f"{folder}/features"))
+    use_job_time_zone(spark)
+    lines = prepare_lines(read_order_lines(spark, data_dir)).withColumn("line", F.lit(1))
+    orders = finish_orders(rollup_orders(lines, sums=ORDER_SUMS | {"line": "line_count"}), keep=["line_count"])
+    return models.cancellation_model(save_step(models.cancellation_features(orders), "cancellation-features"))
+
+
+def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer known by mid-2023 orders again in the second half of 2023."""
+    return models.repurchase_model(order_table(spark, data_dir), date(2023, 7, 1), date(2023, 1, 1))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stock codes that share orders, with their lift over chance."""
+    return bought_together(require_columns(read_order_lines(spark, data_dir)))
 
 
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from orderwright.operators.ordering import random_rows
 from orderwright.plans.cleaning import order_table
 from orderwright.plans.versions import CREATED_AT
 from orderwright.schemas import NO_REFUND, ORDER_KEY, REFUND_LOADING
-from orderwright.session import new_job_folder, use_job_time_zone
+from orderwright.session import new_job_folder, save_step, use_job_time_zone
 from orderwright.sources import snapshots as snap
 from orderwright.sources.tables import read_order_updates
 
@@ -32,33 +32,33 @@ def latest_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_and_save(spark: SparkSession, data_dir: str, job: str, merged_of) -> DataFrame:
-    """Save the order table as version 0, the merge result as version 1 ('MERGE')."""
+    """Save the order table as version 0, the merge with the latest updates as version 1 ('MERGE')."""
     root = f"{new_job_folder(spark, job)}/orders"
     snap.snapshot_write(order_table(spark, data_dir), root, "WRITE", ts=CREATED_AT, create=True)
     target = snap.snapshot_as_of_version(spark, root, 0)
-    snap.snapshot_write(merged_of(target), root, "MERGE", ts=MERGED_AT)
+    source = save_step(latest_updates(spark, data_dir), "latest-updates")
+    snap.snapshot_write(merged_of(target, source), root, "MERGE", ts=MERGED_AT)
     return snap.snapshot_latest(spark, root)
 
 
 def merge_sync_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update matched orders, insert new ones, delete orders the latest updates lack."""
-    source = latest_updates(spark, data_dir)
     return _merge_and_save(spark, data_dir, "merge_sync_updates",
-                           lambda target: merge_sync(target, source, ORDER_KEY,
-                                                        null_keys=ORDER_NULL_KEYS))
+                           lambda target, source: merge_sync(target, source, ORDER_KEY,
+                                                             null_keys=ORDER_NULL_KEYS))
 
 
 def scd1_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1: overwrite changed orders with their latest values, insert new ones, keep others."""
-    source = latest_updates(spark, data_dir)
     return _merge_and_save(spark, data_dir, "scd1_upsert_updates",
-                           lambda target: upsert(target, source, ORDER_KEY,
-                                                    null_keys=ORDER_NULL_KEYS))
+                           lambda target, source: upsert(target, source, ORDER_KEY,
+                                                         null_keys=ORDER_NULL_KEYS))
 
 
 def merge_assign_refund(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched orders become 'No refund'; each new order adds a 'Loading...' placeholder row."""
-    return merge_assign(order_table(spark, data_dir), latest_updates(spark, data_dir), ORDER_KEY,
+    source = save_step(latest_updates(spark, data_dir).select(ORDER_KEY), "updated-orders")
+    return merge_assign(order_table(spark, data_dir), source, ORDER_KEY,
                         update={"Refund_status": NO_REFUND},
                         insert={"Refund_status": REFUND_LOADING},
                         null_keys=ORDER_NULL_KEYS)

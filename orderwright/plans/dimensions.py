@@ -7,13 +7,14 @@ one set-based pass ordered by export time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderwright.operators import feed, scd
 from orderwright.plans.cleaning import order_table
 from orderwright.schemas import EXPORT_TIME, ORDER_COLUMNS, ORDER_KEY
-from orderwright.session import new_job_folder, use_job_time_zone
+from orderwright.session import new_job_folder, save_step, use_job_time_zone
 from orderwright.sources import snapshots as snap
+from orderwright.sources.snapshots import as_utc
 from orderwright.sources.tables import read_order_updates
 
 # A new version opens when any order column but the surrogate id changes.
@@ -23,9 +24,12 @@ AS_OF = "2023-01-01 00:00:00"
 
 
 def export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export's rows rolled up per order, stamped with the export time."""
+    """Each export's rows rolled up per order, stamped with the export time.
+
+    Saved once: applying them to a dimension reads them several times.
+    """
     use_job_time_zone(spark)
-    return feed.export_batches(read_order_updates(spark, data_dir))
+    return save_step(feed.export_batches(read_order_updates(spark, data_dir)), "export-orders")
 
 
 def initial_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,15 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.scd2_problems(applied_dimension(spark, data_dir), ORDER_KEY)
 
 
+def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in each status at the end of every day, from 2022 to the day of the latest export."""
+    use_job_time_zone(spark)
+    last = read_order_updates(spark, data_dir).agg(F.to_date(F.max(EXPORT_TIME))).first()[0]
+    first = as_utc(INITIAL_LOAD_AT).date()
+    return scd.scd2_counts_by_day(applied_dimension(spark, data_dir), "status", first, last or first).select(
+        "day", "status", F.col("n").alias("orders"))
+
+
 def scd3_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 3: current values plus the previous status, over every export batch."""
     dim = scd.scd3_init(order_table(spark, data_dir), ["status"])
@@ -104,6 +117,6 @@ def apply_export(spark: SparkSession, root: str, export_rows: DataFrame,
     """
     use_job_time_zone(spark)
     current = snap.snapshot_latest(spark, root)
-    batch = feed.export_batches(export_rows)
+    batch = save_step(feed.export_batches(export_rows), "export-orders")
     applied = scd.scd2_apply(current, batch, ORDER_KEY, EXPORT_TIME, compare=TRACKED_COLUMNS)
     return snap.snapshot_write(applied, root, "MERGE", ts=ts)

@@ -97,6 +97,17 @@ def commit_version(spark: SparkSession, root: str, version: int, operation: str,
     entry.coalesce(1).write.mode("append").parquet(_history_path(root))
 
 
+def staged_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """A version as staged, committed or not, for the job that staged it."""
+    return spark.read.parquet(_data_path(root, version))
+
+
+def commit_version_once(spark: SparkSession, root: str, version: int, operation: str) -> None:
+    """Commit a staged version unless an earlier attempt of the same job already did."""
+    if version not in _versions(spark, root):
+        commit_version(spark, root, version, operation)
+
+
 def snapshot_write(df: DataFrame, root: str, operation: str, ts: str | datetime | None = None,
                    create: bool = False) -> int:
     """Save ``df`` as the next version of the table at ``root``; returns the version number.

@@ -136,6 +136,5 @@ def test_cancellation_model_without_history_scores_zero(spark):
     row.update(source_order_id=1, created_at=datetime(2023, 5, 1), status="canceled",
                total_unit_price=10, shipping_fee=1, Total_discount=0)
     orders = spark.createDataFrame([tuple(row[f.name] for f in ORDER_SCHEMA.fields)], ORDER_SCHEMA)
-    counts = spark.createDataFrame([(1, 1)], "source_order_id long, line_count long")
-    scored = cancellation_model(cancellation_features(orders, counts)).collect()
+    scored = cancellation_model(cancellation_features(orders.selectExpr("*", "1 as line_count"))).collect()
     assert [(r.source_order_id, r.p_cancel) for r in scored] == [(1, 0.0)]

@@ -270,3 +270,14 @@ def test_failed_merge_leaves_the_versioned_table_unchanged(spark, tmp_path):
         snap.snapshot_write(merged, root, "MERGE", ts="2023-09-16 08:00")
     assert [r.version for r in snap.snapshot_history(spark, root).collect()] == [0]
     assert rows_of(snap.snapshot_latest(spark, root)) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("change", [mg.merge_sync, mg.upsert])
+def test_repeated_source_rows_conflict_only_where_a_target_row_matches(spark, change):
+    target = spark.createDataFrame([(1, "old"), (2, "old"), (None, "old")], "k int, v string")
+    several = [(3, "new"), (3, "newer"), (1, "new")]
+    kept = [] if change is mg.merge_sync else [(2, "old"), (None, "old")]
+    merged = change(target, spark.createDataFrame(several, "k int, v string"), "k")
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(several + kept, key=str)
+    with pytest.raises(SparkRuntimeException, match="merge conflict"):
+        change(target, spark.createDataFrame(several + [(1, "newer")], "k int, v string"), "k").count()
