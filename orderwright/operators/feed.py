@@ -103,3 +103,20 @@ def conflicting_listings(updates: DataFrame, keys: Sequence[str] = ("orderItemId
         .cast("long").alias("statuses"),
     )
     return stats.where(F.col("versions") > 1)
+
+
+MILESTONES = ["pending", "ready_to_ship", "shipped", "delivered", "failed_delivery", "returned", "canceled"]
+
+
+def order_milestones(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per order, when it was placed and when it first reached each status, over all listings.
+
+    One aggregation of earliest times, combined in each task. Times that do not parse are ignored, and
+    statuses are compared without case; a milestone never listed is null.
+    """
+    columns = [ORDER_KEY_LINE, "createTime", "updateTime", "status"]
+    listed = lines.select(*columns).unionByName(updates.select(*columns)).where(F.col(ORDER_KEY_LINE).isNotNull())
+    status, changed = F.lower("status"), parse_export_time("updateTime")
+    return listed.groupBy(ORDER_KEY_LINE).agg(
+        F.min(parse_export_time("createTime")).alias("ordered_at"),
+        *[F.min(F.when(status == name, changed)).alias(f"{name}_at") for name in MILESTONES])

@@ -59,6 +59,13 @@ def rollup_orders(lines: DataFrame, keys: Sequence[str] = (ORDER_KEY_LINE,),
     return lines.groupBy(*keys).agg(*aggs)
 
 
+def combine_rollups(parts: DataFrame, keys: Sequence[str] = (ORDER_KEY_LINE,)) -> DataFrame:
+    """One roll-up from those of several shares of the lines: sums add up, and the highest maximum stays."""
+    sums = set(ORDER_SUMS.values())
+    values = [*ORDER_SUMS.values(), *ORDER_MAXES.values(), "customer_unified_key"]
+    return parts.groupBy(*keys).agg(*[(F.sum if c in sums else F.max)(c).alias(c) for c in values])
+
+
 def finish_orders(rolled: DataFrame, net: bool = False, parse_first: bool = False,
                   keep: Sequence[str] = ()) -> DataFrame:
     """Derive the order columns from a roll-up and conform to the 36-column schema.

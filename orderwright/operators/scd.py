@@ -123,6 +123,19 @@ def scd2_as_of(dim: DataFrame, ts: str | Column) -> DataFrame:
     return dim.where((F.col(EFFECTIVE_TS) <= at) & (at < F.col(EXPIRY_TS)))
 
 
+def scd2_as_of_change(dim: DataFrame, ts: str | Column) -> DataFrame:
+    """The whole dimension, history included, as it stood after the changes made up to ``ts``.
+
+    Versions opened later are left out, and those closed later are current again. So one history table
+    answers for every past state, and no copy of it is needed for each.
+    """
+    at = ts if isinstance(ts, Column) else F.lit(ts).cast("timestamp")
+    closed = F.col(EXPIRY_TS) <= at
+    return dim.where(F.col(EFFECTIVE_TS) <= at).withColumns({
+        IS_CURRENT: F.when(closed, F.col(IS_CURRENT)).otherwise(F.lit(1)).cast("int"),
+        EXPIRY_TS: F.when(closed, F.col(EXPIRY_TS)).otherwise(open_expiry())})
+
+
 def scd2_counts_by_day(dim: DataFrame, column: str, first: date, last: date) -> DataFrame:
     """How many keys had each value of ``column`` at the end of every day: ``day``, the column and ``n``.
 

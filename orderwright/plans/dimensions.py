@@ -21,6 +21,7 @@ from orderwright.sources.tables import read_order_updates
 TRACKED_COLUMNS = [c for c in ORDER_COLUMNS if c not in ("purchase_order_id", ORDER_KEY)]
 INITIAL_LOAD_AT = "2022-01-01 00:00"
 AS_OF = "2023-01-01 00:00:00"
+AS_OF_EXPORT = "2023-09-14 00:00:00"
 
 
 def export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,11 @@ def scd2_as_of(spark: SparkSession, data_dir: str, ts: str = AS_OF) -> DataFrame
     return scd.scd2_as_of(applied_dimension(spark, data_dir), ts)
 
 
+def scd2_as_of_export(spark: SparkSession, data_dir: str, ts: str = AS_OF_EXPORT) -> DataFrame:
+    """The saved dimension, history included, as it stood after the last export up to ``ts``."""
+    return scd.scd2_as_of_change(_saved_dimension(spark, data_dir, "scd2_as_of_export")[1], ts)
+
+
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the applied dimension with integrity problems (empty when correct)."""
     return scd.scd2_problems(applied_dimension(spark, data_dir), ORDER_KEY)

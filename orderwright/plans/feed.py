@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwright.operators import feed
 from orderwright.session import new_job_folder, save_step, use_job_time_zone
-from orderwright.sources.tables import read_order_updates
+from orderwright.sources.tables import read_order_lines, read_order_updates
 
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,9 @@ def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["orderItemId", "exportedAt"]
     updates.join(conflicts.select(*keys), keys, "left_semi").write.parquet(f"{folder}/quarantine")
     return conflicts
+
+
+def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was placed and first reached each status, over the first export and the feed."""
+    use_job_time_zone(spark)
+    return feed.order_milestones(read_order_lines(spark, data_dir), read_order_updates(spark, data_dir))

@@ -2,9 +2,10 @@
 
 Every job reads a file stream, saves its progress in a checkpoint folder (so a stop
 and restart resumes after the last committed micro-batch), and writes each micro-batch
-through an idempotent sink. Tables are merge-on-read: readers combine the base table
-with the committed batch outputs, so results do not depend on how arrivals were split
-into micro-batches, and a replayed batch never counts twice.
+through an idempotent sink. What a micro-batch writes can be combined with what others write, so results do
+not depend on how arrivals were split: an export may come in several files and micro-batches, and a
+replayed batch never counts twice. Tables can be read as views over the base table and the committed
+batches, or saved, with each new batch folded in once.
 """
 
 from __future__ import annotations
@@ -16,17 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 from orderwright.functions.dates import parse_export_time
 from orderwright.operators import feed, scd
 from orderwright.operators.cleaning import prepare_lines
-from orderwright.operators.rollup import finish_orders, rollup_orders
+from orderwright.operators.rollup import combine_rollups, finish_orders, rollup_orders
 from orderwright.schemas import (
     EXPORT_TIME,
     ORDER_COLUMNS,
     ORDER_KEY,
+    ORDER_KEY_LINE,
     ORDER_LINE_SCHEMA,
     ORDER_SCHEMA,
     ORDER_UPDATE_SCHEMA,
 )
 from orderwright.sources import export_files as ef
-from orderwright.streaming.sinks import batch_writer, read_batches, write_batch
+from orderwright.streaming.sinks import batch_writer, read_batches
+from orderwright.streaming.tables import Rebuild, fold_batches, with_changes
 
 # Columns of Spark's binary-file source: one row per whole file.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -85,59 +88,75 @@ def run_order_rollup(spark: SparkSession, lines_path: str, checkpoint: str, out:
     q.awaitTermination()
 
 
+def _latest_emissions(_: DataFrame, changes: DataFrame) -> DataFrame:
+    return _latest_per_key(changes, ORDER_KEY, [F.col("batch_id")])
+
+
 def rolled_order_table(spark: SparkSession, out: str) -> DataFrame:
     """The order table maintained by :func:`run_order_rollup`: each order's latest emission."""
-    changes = read_batches(spark, out)
-    if changes is None:
-        return spark.createDataFrame([], ORDER_SCHEMA)
-    return _latest_per_key(changes, ORDER_KEY, [F.col("batch_id")]).select(*ORDER_COLUMNS)
+    return _view(spark.createDataFrame([], ORDER_SCHEMA), out, _latest_emissions)
+
 
+def save_rolled_orders(spark: SparkSession, out: str, root: str) -> DataFrame:
+    """The same, folded into the versioned table at ``root``."""
+    return fold_batches(spark.createDataFrame([], ORDER_SCHEMA), out, root, ORDER_KEY, _latest_emissions)
 
-# --- type 1 upserts from the daily exports -------------------------------------------
 
-def _latest_export_orders(batch: DataFrame) -> DataFrame:
-    return feed.latest_order_updates(batch, keep_export_time=True)
+def _view(base: DataFrame, out: str, rebuild: Rebuild) -> DataFrame:
+    changes = read_batches(base.sparkSession, out)
+    return base if changes is None else with_changes(base, base, changes, ORDER_KEY, rebuild)
 
 
-def run_update_upserts(spark: SparkSession, updates_path: str, checkpoint: str, out: str,
+# --- the daily exports: type 1 upserts and the type 2 dimension -----------------------
+
+def run_export_updates(spark: SparkSession, updates_path: str, checkpoint: str, out: str,
                        max_files: int | None = None) -> None:
-    """Land each micro-batch of exports as its latest order rows (one per order)."""
+    """Land each micro-batch of exports as sums and maxima per order and export.
+
+    They serve both the order table and the type 2 dimension.
+    """
     updates = _file_stream(spark, updates_path, ORDER_UPDATE_SCHEMA, max_files)
-    q = _start(updates, checkpoint, batch_writer(out, _latest_export_orders))
+    q = _start(updates, checkpoint, batch_writer(out, _parts))
     q.awaitTermination()
 
 
+def _parts(batch: DataFrame) -> DataFrame:
+    """The share of each order's roll-up, per export, that a micro-batch holds."""
+    return (rollup_orders(prepare_lines(batch), keys=(ORDER_KEY_LINE, EXPORT_TIME))
+            .withColumn(ORDER_KEY, F.col(ORDER_KEY_LINE)))
+
+
+def _export_orders(parts: DataFrame) -> DataFrame:
+    """One order row per order and export, whatever micro-batches its lines came in."""
+    return finish_orders(combine_rollups(parts, (ORDER_KEY_LINE, EXPORT_TIME)), keep=[EXPORT_TIME])
+
+
+def _latest_states(_: DataFrame, parts: DataFrame) -> DataFrame:
+    return feed.latest_of_exports(_export_orders(parts))
+
+
 def upserted_order_table(base: DataFrame, out: str) -> DataFrame:
     """Base order table overwritten by each order's latest exported state."""
-    spark = base.sparkSession
-    changes = read_batches(spark, out)
-    start = base.select(*ORDER_COLUMNS, F.lit(None).cast("timestamp").alias(EXPORT_TIME),
-                        F.lit(-1).alias("batch_id"))
-    if changes is None:
-        return base.select(*ORDER_COLUMNS)
-    rows = start.unionByName(changes.select(*ORDER_COLUMNS, EXPORT_TIME, "batch_id"))
-    order = [F.coalesce(F.col(EXPORT_TIME), F.lit("0001-01-01").cast("timestamp")),
-             F.col("batch_id")]
-    return _latest_per_key(rows, ORDER_KEY, order).select(*ORDER_COLUMNS)
+    return _view(base.select(*ORDER_COLUMNS), out, _latest_states)
 
 
-# --- type 2 dimension from the daily exports -----------------------------------------
+def save_upserted_orders(base: DataFrame, out: str, root: str) -> DataFrame:
+    """The same, folded into the versioned table at ``root``."""
+    return fold_batches(base.select(*ORDER_COLUMNS), out, root, ORDER_KEY, _latest_states)
 
-def run_scd2_updates(spark: SparkSession, updates_path: str, checkpoint: str, out: str,
-                     max_files: int | None = None) -> None:
-    """Land each micro-batch of exports as per-(order, export) rows for the dimension."""
-    updates = _file_stream(spark, updates_path, ORDER_UPDATE_SCHEMA, max_files)
-    q = _start(updates, checkpoint, batch_writer(out, feed.export_batches))
-    q.awaitTermination()
+
+def _versions_with(compare: list[str]) -> Rebuild:
+    return lambda first, parts: scd.scd2_apply(first, _export_orders(parts), ORDER_KEY, EXPORT_TIME, compare=compare)
 
 
 def scd2_dimension(initial: DataFrame, out: str, compare: list[str]) -> DataFrame:
     """The type 2 dimension: the initial load with every committed export applied."""
-    changes = read_batches(initial.sparkSession, out)
-    if changes is None:
-        return initial
-    return scd.scd2_apply(initial, changes.drop("batch_id"), ORDER_KEY, EXPORT_TIME,
-                          compare=compare)
+    return _view(initial, out, _versions_with(compare))
+
+
+def save_scd2_dimension(initial: DataFrame, out: str, root: str, compare: list[str]) -> DataFrame:
+    """The same, folded into the versioned table at ``root``."""
+    return fold_batches(initial, out, root, ORDER_KEY, _versions_with(compare))
 
 
 # --- status counts with a watermark ---------------------------------------------------
@@ -173,60 +192,34 @@ def native_counts_per_day(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.sum("lines").cast("long").alias("lines")))
 
 
-def _export_watermarks(spark: SparkSession, per_export: DataFrame, progress: str,
-                       batch_id: int, delay: str) -> DataFrame:
-    """Watermark per export: latest event time of all earlier exports minus ``delay``.
-
-    Earlier exports come from committed earlier micro-batches (the progress table) and
-    from this batch. Both are one row per export, so the running maximum runs over a
-    table whose size is the number of exports, never the number of rows.
-    """
-    prior = read_batches(spark, progress)
-    rows = per_export.select(EXPORT_TIME, "emax", F.lit(True).alias("__now"))
-    if prior is not None:
-        rows = rows.unionByName(prior.where(F.col("batch_id") < batch_id)
-                                .select(EXPORT_TIME, "emax", F.lit(False).alias("__now")))
-    by_time = Window.orderBy(EXPORT_TIME).rowsBetween(Window.unboundedPreceding, -1)
-    marks = rows.withColumn("watermark",
-                            F.max("emax").over(by_time) - F.expr(f"INTERVAL {delay}"))
-    return marks.where("__now").select(EXPORT_TIME, "watermark")
-
-
 def run_status_counts(spark: SparkSession, updates_path: str, checkpoint: str, out: str,
-                      delay: str = "7 days", max_files: int | None = None) -> None:
-    """Count status events per event day, dropping events below the export's watermark.
-
-    Exports are applied in export-time order with the rule of a per-export watermark
-    (latest event time of all earlier exports minus ``delay``; no watermark for the
-    first), independent of how many exports one micro-batch holds. Each micro-batch
-    writes its counts and its per-export maxima under its batch id, so a replay
-    replaces its own output.
-    """
-    updates = _file_stream(spark, updates_path, ORDER_UPDATE_SCHEMA, max_files)
+                      max_files: int | None = None) -> None:
+    """Land each micro-batch's status events, counted per export and event minute."""
+    def count(batch: DataFrame) -> DataFrame:
+        return _events(batch).groupBy(EXPORT_TIME, "event_time", "status").agg(F.count(F.lit(1)).alias("lines"))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        events = _events(batch).persist()
-        per_export = events.groupBy(EXPORT_TIME).agg(F.max("event_time").alias("emax"))
-        marks = _export_watermarks(spark, per_export, f"{out}/progress", batch_id, delay)
-        # One row per export in this micro-batch: a bounded broadcast.
-        kept = events.join(F.broadcast(marks), EXPORT_TIME).where(
-            F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
-        counts = kept.groupBy(F.to_date("event_time").alias("event_day"), "status").agg(
-            F.count(F.lit(1)).alias("lines"))
-        write_batch(counts, f"{out}/counts", batch_id)
-        write_batch(per_export, f"{out}/progress", batch_id)
-        events.unpersist()
-
-    q = _start(updates, checkpoint, run)
+    updates = _file_stream(spark, updates_path, ORDER_UPDATE_SCHEMA, max_files)
+    q = _start(updates, checkpoint, batch_writer(out, count))
     q.awaitTermination()
 
 
-def status_counts_per_day(spark: SparkSession, out: str) -> DataFrame:
-    """Final counts per event day and status over every committed micro-batch."""
-    counts = read_batches(spark, f"{out}/counts")
+def status_counts_per_day(spark: SparkSession, out: str, delay: str = "7 days") -> DataFrame:
+    """Counts per event day and status, without the events that came too late.
+
+    An export's watermark is the latest event time of all earlier exports minus ``delay``; the first has none.
+    It is worked out here, from everything landed, so neither the order of arrival nor the split of an
+    export over micro-batches matters.
+    """
+    counts = read_batches(spark, out)
     if counts is None:
         return spark.createDataFrame([], STATUS_COUNTS_SCHEMA)
-    return (counts.groupBy("event_day", "status")
+    latest = counts.groupBy(EXPORT_TIME).agg(F.max("event_time").alias("latest"))
+    earlier = Window.orderBy(EXPORT_TIME).rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select(EXPORT_TIME, (F.max("latest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    # One row per export, so the window is short and the broadcast small.
+    return (counts.join(F.broadcast(marks), EXPORT_TIME)
+            .where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
+            .groupBy(F.to_date("event_time").alias("event_day"), "status")
             .agg(F.sum("lines").cast("long").alias("lines")))
 
 

@@ -34,5 +34,7 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
         df = spark.read.parquet(folder)
         df.inputFiles()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

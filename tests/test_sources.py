@@ -66,10 +66,10 @@ def test_upsert_stream_restarts_from_its_checkpoint(spark, tmp_path):
 
     landing, cp, out = (str(tmp_path / n) for n in ("landing", "cp", "out"))
     export_rows(2, "shipped").write.parquet(f"{landing}/d=2")
-    jobs.run_update_upserts(spark, landing, cp, out)
+    jobs.run_export_updates(spark, landing, cp, out)
     export_rows(3, "delivered").write.parquet(f"{landing}/d=3")
-    jobs.run_update_upserts(spark, landing, cp, out)
-    jobs.run_update_upserts(spark, landing, cp, out)  # nothing new arrived: no batch
+    jobs.run_export_updates(spark, landing, cp, out)
+    jobs.run_export_updates(spark, landing, cp, out)  # nothing new arrived: no batch
     base = spark.createDataFrame([], ORDER_SCHEMA)
     table = jobs.upserted_order_table(base, out).collect()
     assert [(r.source_order_id, r.status) for r in table] == [(7, "delivered")]

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from orderwright.operators import feed, reports
+from orderwright.operators import feed, reports, scd
 from orderwright.operators.merge import upsert
 from orderwright.operators.rollup import clean_orders
 from orderwright.operators.scd import scd2_counts_by_day
@@ -55,6 +55,14 @@ def test_backlog_of_versions_within_a_day_and_around_midnight(spark):
     assert found == [(days[0], "a", 1), (days[1], "a", 1), (days[2], None, 1), (days[3], None, 1)]
 
 
+@pytest.mark.parametrize("ts", ["2022-01-01 12:00:00", "2022-09-14 00:00:00", "2030-01-01 00:00:00"])
+def test_past_dimension_equals_one_built_from_earlier_exports(spark, odd, ts):
+    earlier = read_order_updates(spark, odd).where(F.col("exportedAt") <= F.lit(ts).cast("timestamp"))
+    expected = scd.scd2_apply(dimensions.initial_dimension(spark, odd), feed.export_batches(earlier), ORDER_KEY,
+                              "exportedAt", compare=dimensions.TRACKED_COLUMNS)
+    assert rows(dimensions.scd2_as_of_export(spark, odd, ts)) == rows(expected)
+
+
 def all_lines(spark, data_dir):
     return read_order_lines(spark, data_dir).unionByName(
         ingest_export_lines(spark, data_dir).select(*ORDER_LINE_COLUMNS))
