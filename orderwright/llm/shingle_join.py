@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwright.llm.groups import linked_in_groups
 from orderwright.llm.tables import read_table
 from orderwright.llm.words import WHITE_SPACE, chunks, mix, separator_table, split_words
-from orderwright.operators.components import linked_in_groups
 from orderwright.session import save_step
 
 SHINGLE_WORDS = 5
