@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Observation, functions as F
 
 from orderwright.session import save_step
@@ -43,46 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select("node", F.col("low").alias("component")).unionByName(roots)
 
 
-def linked_in_groups(members: DataFrame, links: DataFrame, percent: int,
-                     compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of nodes of which any two that share a group may be linked.
-
-    ``members`` has group, node and size; ``links`` (a, b) are known already. ``compare`` gets
-    pairs (a, b) and returns those that are linked. Pairs whose smaller size is less than
-    ``percent`` of the larger are never linked. No link is lost: a pair is left out only where
-    both nodes are in one component by then. In each round some leaders of every group that still
-    holds several components meet all its other members, and then leave it. Their number grows
-    fourfold with each round, up to all members, so a family of copies is joined by its first
-    leaders, and rounds grow with the logarithm of the largest group.
-
-    Returns ``node, component`` for each node that has a link.
-    """
-    component, leading, tried = connected_components(links), 4, None
-    members = members.select("group", "node", "size")
-    while True:
-        now = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = (now.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"),
-                                            F.max("component").alias("high"))
-                   .where("low != high").select("group", "members"))
-        members = save_step(now.join(several, "group"), "open-groups")
-        if members.isEmpty():
-            return component
-        # The same nodes lead in all their groups, which makes fewer different pairs.
-        leads = F.pmod(F.xxhash64("node", F.lit(leading)), F.lit(1 << 30)) * F.col("members") < leading * (1 << 30)
-        leaders = members.where(leads).select("group", F.struct("node", "size", "component").alias("top"))
-        pairs = (members.join(leaders, "group").where(
-            (F.col("component") != F.col("top.component"))
-            & (100 * F.least("size", "top.size") >= percent * F.greatest("size", "top.size")))
-            .select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct())
-        pairs = save_step(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "compared-pairs")
-        tried = tried.unionByName(pairs) if tried else pairs
-        more = save_step(compare(pairs), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            component = connected_components(links)
-        members, leading = members.where(~leads).select("group", "node", "size"), 4 * leading
-
-
 def _saved(links: DataFrame) -> tuple[DataFrame, tuple]:
     """The saved edges with a fingerprint of their set, taken while they are written."""
     seen = Observation()
