@@ -30,7 +30,10 @@ KINDS = {
 # A text that unpacks to more than this (a decompression bomb) gets a span of kind "bomb" there.
 MOST_UNPACKED = 256 << 20
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+_ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+_HEX = frozenset("0123456789abcdefABCDEF")
+_BYTES = 0x10FE00
+_UNITS = re.compile("[\U0010FE80-\U0010FEFF]+|[\ud800-\udfff]+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # A further line of wrapped base64; a quote or a tag may follow the last one.
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})")
@@ -60,30 +63,54 @@ class Layer:
 
 
 def _unescape(layer: Layer) -> Layer | None:
-    """The same text with its URL and Unicode escapes decoded in place."""
-    text, starts, ends, done = [], [], [], 0
-    for m in _ESCAPES.finditer(layer.text):
-        run, unit = m[0], 6 if m[0][1] == "u" else 4 if m[0][0] == "\\" else 3
-        codes = [int(run[i + unit - (4 if unit == 6 else 2):i + unit], 16) for i in range(0, len(run), unit)]
-        try:
-            plain = (b"".join(c.to_bytes(2, "big") for c in codes).decode("utf-16-be") if unit == 6
-                     else bytes(codes).decode())
-        except UnicodeDecodeError:
-            continue
-        text += [layer.text[done:m.start()], plain]
-        starts += [*layer.starts[done:m.start()]]
-        ends += [*layer.ends[done:m.start()]]
-        if len(plain) == len(codes):
-            units = [layer.span(i, i + unit) for i in range(m.start(), m.end(), unit)]
-        else:  # several escapes make one character
-            units = [layer.span(*m.span())] * len(plain)
-        starts += [a for a, _ in units]
-        ends += [b for _, b in units]
-        done = m.end()
-    if not done:
+    """The same text with its URL and Unicode escapes decoded in place, however deeply they are nested.
+
+    Each character is appended to the result. Where that completes an escape, the escaped character takes its place,
+    which may in turn complete another one. So the time grows with the text, not with its levels.
+    """
+    first = _ESCAPES.search(layer.text)
+    if not first:
         return None
-    text.append(layer.text[done:])
-    return Layer("".join(text), starts + [*layer.starts[done:]], ends + [*layer.ends[done:]],
+    done = first.start()
+    text, starts, ends = list(layer.text[:done]), [*layer.starts[:done]], [*layer.ends[:done]]
+    for char, start, end in zip(layer.text[done:], layer.starts[done:], layer.ends[done:]):
+        while char in _HEX:
+            if text[-2:-1] == ["%"]:
+                length = 2
+            elif text[-3:-1] == ["\\", "x"]:
+                length = 3
+            elif text[-5:-3] == ["\\", "u"]:
+                length = 5
+            else:
+                break
+            digits = "".join(text[-3:] if length == 5 else text[-1:]) + char
+            if not _HEX.issuperset(digits):
+                break
+            code = int(digits, 16)
+            # Bytes beyond ASCII wait in a private range until all bytes of their character are there.
+            char = chr(code if length == 5 or code < 128 else _BYTES + code)
+            start, end = min(start, *starts[-length:]), max(end, *ends[-length:])
+            del text[-length:], starts[-length:], ends[-length:]
+        text.append(char)
+        starts.append(start)
+        ends.append(end)
+    return _join_units("".join(text), starts, ends, layer)
+
+
+def _join_units(text: str, starts: list[int], ends: list[int], layer: Layer) -> Layer:
+    """Put characters together that were escaped as several bytes or as a surrogate pair."""
+    parts, new_starts, new_ends, done = [], [], [], 0
+    for m in _UNITS.finditer(text):
+        a, b = m.span()
+        if ord(m[0][0]) > _BYTES:
+            plain = bytes(ord(c) - _BYTES for c in m[0]).decode(errors="replace")
+        else:
+            plain = m[0].encode("utf-16-be", "surrogatepass").decode("utf-16-be", "replace")
+        parts += [text[done:a], plain]
+        new_starts += starts[done:a] + [min(starts[a:b])] * len(plain)
+        new_ends += ends[done:a] + [max(ends[a:b])] * len(plain)
+        done = b
+    return Layer("".join(parts) + text[done:], new_starts + starts[done:], new_ends + ends[done:],
                  layer.path + "escape/", layer)
 
 

@@ -8,7 +8,7 @@ from urllib.parse import quote
 import zstandard
 
 from orderwright.llm import secrets
-from orderwright.llm.secrets import find_secrets, scan_text
+from orderwright.llm.secrets import Layer, _unescape, find_secrets, scan_text
 
 KEY = "AKIA" + "ABCDEFGH12345678"
 
@@ -41,6 +41,16 @@ def test_nested_layers_map_to_the_text():
     assert [text[a:b] for _, a, b, _ in scan_text(text)] == ["secret%3Dabcdef"]
 
 
+def test_deeply_nested_escapes():
+    secret = "secret=abcdefgh"
+    for opening in ("%" + "25" * 500_000 + "3D", "\\u005cx3D", "%2%353D", "%" + "5Cx25" * 100_000 + "3D"):
+        text = "é " + secret.replace("=", opening) + " end"
+        assert ("assign", 2, len(text) - 4) in [x[:3] for x in scan_text(text)]
+    text = "%25C3%25A9 %F0%9F%98%80 \\ud83d\\ude00 %FF \\ud83d " + secret.replace("=", "%3d")
+    assert [text[a:b] for _, a, b, _ in scan_text(text)] == ["secret%3dabcdefgh"]
+    assert _unescape(Layer(text, range(len(text)), range(1, len(text) + 1))).text[:7] == "é \U0001f600 \U0001f600 \ufffd"
+
+
 def test_wrapped_base64_is_one_payload():
     inner = "".join(f"line {i} of some text\n" for i in range(9)) + f"secret={'q' * 90} {KEY} end"
     for data, path in ((inner.encode(), "base64/"), (gzip.compress(inner.encode()), "base64/compressed/")):
