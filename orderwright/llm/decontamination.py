@@ -23,8 +23,8 @@ from orderwright.llm.words import Words, chunks, separator_table, split_words
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
-# An item with 3/4 of its shingles in a window has a Jaccard similarity of a third or more with
-# it and misses all 32 minimum hashes with a chance of about two in a million.
+# Windows hold up to four times an item's shingles, and at least 16. Of items held whole, those of five words are
+# missed in about 6% of cases, those of six words in 0.1%, longer ones hardly ever.
 HASHES = 32
 ITEM_BYTES_AT_ONCE = 16 << 20
 
