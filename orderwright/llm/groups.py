@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from orderwright.operators.components import connected_components
 from orderwright.session import save_step
 
 
-def linked_in_groups(members: DataFrame, links: DataFrame, percent: int,
+def linked_in_groups(members: DataFrame, links: DataFrame, near: Callable[[Column, Column], Column],
                      compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of nodes of which any two that share a group may be linked.
 
-    ``members`` has group, node and size; ``links`` (a, b) are known already. ``compare`` gets
-    pairs (a, b) and returns those that are linked. Pairs whose smaller size is less than
-    ``percent`` of the larger are never linked. No link is lost: a pair is left out only where
+    ``members`` has group, node and about, which describes the node; ``links`` (a, b) are known
+    already. ``near`` gets two descriptions and is true unless they rule out a link. ``compare``
+    gets the pairs (a, b) left and returns those that are linked. No link is lost: a pair is left out only where
     both nodes are in one component by then. In each round some leaders of every group that still
     holds several components meet all its other members, and then leave it. Their number grows
     fourfold with each round, up to all members, so a family of copies is joined by its first
@@ -25,7 +25,7 @@ def linked_in_groups(members: DataFrame, links: DataFrame, percent: int,
     Returns ``node, component`` for each node that has a link.
     """
     component, leading, tried = connected_components(links), 4, None
-    members = members.select("group", "node", "size")
+    members = members.select("group", "node", "about")
     while True:
         now = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = (now.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"),
@@ -36,10 +36,11 @@ def linked_in_groups(members: DataFrame, links: DataFrame, percent: int,
             return component
         # The same nodes lead in all their groups, which makes fewer different pairs.
         leads = F.pmod(F.xxhash64("node", F.lit(leading)), F.lit(1 << 30)) * F.col("members") < leading * (1 << 30)
-        leaders = members.where(leads).select("group", F.struct("node", "size", "component").alias("top"))
-        pairs = (members.join(leaders, "group").where(
-            (F.col("component") != F.col("top.component"))
-            & (100 * F.least("size", "top.size") >= percent * F.greatest("size", "top.size")))
+        members = members.withColumn("leads", leads)
+        leaders = members.where("leads").select("group", F.struct("node", "about", "component").alias("top"))
+        pairs = (members.join(leaders, "group").where(  # two leaders meet once
+            (F.col("component") != F.col("top.component")) & near(F.col("about"), F.col("top.about"))
+            & (~F.col("leads") | (F.col("node") < F.col("top.node"))))
             .select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct())
         pairs = save_step(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "compared-pairs")
         tried = tried.unionByName(pairs) if tried else pairs
@@ -47,4 +48,4 @@ def linked_in_groups(members: DataFrame, links: DataFrame, percent: int,
         if not more.isEmpty():
             links = links.unionByName(more)
             component = connected_components(links)
-        members, leading = members.where(~leads).select("group", "node", "size"), 4 * leading
+        members, leading = members.where("not leads").select("group", "node", "about"), 4 * leading

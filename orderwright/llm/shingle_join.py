@@ -3,13 +3,16 @@
 Two linked sets differ in at most a seventh of their summed sizes, H shingles. Hashing every
 shingle into one of H + 1 segments therefore leaves at least one segment equal in both sets.
 The number of segments depends on a size band, so both sides of a pair agree on it: every
-set is indexed for its own band and for the next one. Equal segments give the candidates,
-and candidates are compared exactly on their texts.
+set is indexed for its own band and for the next one. Equal segments give the candidates.
+Most candidates merely share a passage. A sketch of each set, at least two parity bits for each
+shingle, shows a least number of different shingles and rules these out before any text is read; the
+others are compared exactly on their texts.
 
 Which segments a set indexes follows from their cost in rows. Small sets index all segments
 and, for each, its one-deletion neighbourhood, which also covers segments that came out empty.
-Larger sets index at most MAX_SEGMENTS of them: a pair right at the threshold agrees on each
-with a chance of over a third, so it is missed with a chance of about one in a million.
+Sets with over FULL_INDEX segments index the first MAX_SEGMENTS, without those that hold a single
+shingle, which any shared phrase makes equal. A pair right at the threshold agrees on each with a
+chance of over 0.3, so it is missed with a chance of at most six in a million.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.llm.groups import linked_in_groups
@@ -27,7 +30,8 @@ from orderwright.llm.words import WHITE_SPACE, chunks, mix, separator_table, spl
 from orderwright.session import save_step
 
 SHINGLE_WORDS = 5
-MAX_SEGMENTS = 32
+FULL_INDEX = 32  # bands with at most so many segments index all of them
+MAX_SEGMENTS = 48
 DELETION_SEGMENTS = 16  # bands with at most so many segments also index one-deletion neighbours
 SMALL_GROUP = 8  # groups of equal segments up to this size are compared pair by pair
 
@@ -91,9 +95,10 @@ def segment_signatures(bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarr
         start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         total = np.add.reduceat(token, start)
         length = np.diff(np.r_[start, len(key)])
+        says = (length > 1) | (_SEGMENTS[of[keep][start]] <= FULL_INDEX)
         salt = mix((of[keep] * MAX_SEGMENTS).astype(np.uint64) + segment[keep])
-        owners.append(owner[keep][start])
-        signatures.append(mix(total + salt[start]))
+        owners.append(owner[keep][start][says])
+        signatures.append(mix(total + salt[start])[says])
         less = np.repeat(total, length) - token
         fewer = (np.repeat(length, length) > 1) & (_SEGMENTS[of[keep]] <= DELETION_SEGMENTS)
         owners.append(owner[keep][fewer])
@@ -107,8 +112,35 @@ def segment_signatures(bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarr
     return owner[new], signature[new]
 
 
+def parity_sketches(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """A bit array for each set, two to four times its size, that says whether each bit got an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    size = np.diff(bounds)
+    longs = 1 << np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.int64)
+    first = np.r_[0, np.cumsum(longs)]
+    at = mix(values ^ np.uint64(0x2545F4914F6CDD1D)) & np.repeat(64 * longs - 1, size).astype(np.uint64)
+    odd = np.bincount(at.astype(np.int64) + np.repeat(64 * first[:-1], size), minlength=64 * first[-1]) & 1
+    bits = np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(first.astype(np.int32), pa.array(bits))
+
+
+def _may_be_linked(a: Column, b: Column) -> Column:
+    """False where sizes or sketches rule out a link of two sets, each a struct of size and sketch."""
+    longs = F.least(F.size(a.sketch), F.size(b.sketch))
+
+    def halved(x: Column) -> Column:  # sizes in reach of each other differ by one power of two at most
+        both = F.zip_with(F.slice(x, F.lit(1), longs), F.slice(x, longs + 1, longs), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > longs, both).otherwise(x)
+
+    bits = F.zip_with(halved(a.sketch), halved(b.sketch), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return (4 * a["size"] >= 3 * b["size"]) & (4 * b["size"] >= 3 * a["size"]) & (7 * differ <= a["size"] + b["size"])
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: size of its set, two order-free hashes of the set, its signatures."""
+    """Per document: size of its set, two order-free hashes of the set, its signatures and sketch."""
     for batch in batches:
         texts = batch.column(1)
         for start, stop in chunks(texts):
@@ -119,8 +151,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets = np.searchsorted(owner, np.arange(stop - start + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[start:stop], pa.array(np.diff(bounds)), *map(pa.array, keys),
-                 pa.ListArray.from_arrays(offsets, pa.array(signature.view(np.int64)))],
-                ["doc_id", "n_shingles", "key1", "key2", "signatures"])
+                 pa.ListArray.from_arrays(offsets, pa.array(signature.view(np.int64))), parity_sketches(bounds, values)],
+                ["doc_id", "n_shingles", "key1", "key2", "signatures", "sketch"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,15 +179,14 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _leaders(index: DataFrame) -> DataFrame:
     """The member of each group that shares most segments overall."""
     return index.groupBy("signature").agg(F.max(F.struct(
-        "popularity", F.negative("doc_id").alias("rank"), "doc_id", "size", "component")).alias("top"))
+        "popularity", F.negative("doc_id").alias("rank"), "doc_id", "about")).alias("top"))
 
 
 def _leader_pairs(seekers: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Pair members with the leaders of their groups, where sizes allow a link that is still missing."""
-    return (seekers.join(leaders, "signature").where("component != top.component")
-            .where("4 * size >= 3 * top.size and 4 * top.size >= 3 * size")
-            .select(F.least("doc_id", "top.doc_id").alias("a"), F.greatest("doc_id", "top.doc_id").alias("b"))
-            .distinct())
+    """Pair members with the leaders of their groups, where a link is possible."""
+    return (seekers.join(leaders, "signature")
+            .where((F.col("doc_id") != F.col("top.doc_id")) & _may_be_linked(F.col("about"), F.col("top.about")))
+            .select(F.least("doc_id", "top.doc_id").alias("a"), F.greatest("doc_id", "top.doc_id").alias("b")))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -173,7 +204,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sets = save_step(docs.mapInArrow(
-        _index, "doc_id long, n_shingles long, key1 long, key2 long, signatures array<long>"),
+        _index, "doc_id long, n_shingles long, key1 long, key2 long, signatures array<long>, sketch array<long>"),
         "shingle-sets")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     same = ["key1", "key2", "n_shingles"]
@@ -181,23 +212,25 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     member = save_step(filled.select("doc_id", *same).join(first, same).select("doc_id", "first"),
                        "equal-sets")
     index = (filled.join(member.where("doc_id = first").select("doc_id").distinct(), "doc_id")
-             .select("doc_id", F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature")))
+             .select("doc_id", F.explode("signatures").alias("signature")))
     groups = index.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     index = save_step(index.join(groups, "signature"), "shared-segments")
     popularity = index.groupBy("doc_id").agg(F.sum("members").alias("popularity"))
+    about = filled.groupBy("doc_id").agg(F.first(F.struct(F.col("n_shingles").alias("size"), "sketch")).alias("about"))
+    index = save_step(index.join(popularity.join(about, "doc_id"), "doc_id"), "described-segments")
     texts = save_step(docs.join(popularity.select("doc_id"), "doc_id", "left_semi"), "candidate-texts")
-    large = save_step(index.where(F.col("members") > SMALL_GROUP).join(popularity, "doc_id")
-                      .withColumn("component", F.col("doc_id")), "large-groups")
-    small = index.where(F.col("members") <= SMALL_GROUP).select("signature", "doc_id", "size")
-    other = small.select("signature", F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
+    large = index.where(F.col("members") > SMALL_GROUP)
+    small = index.where(F.col("members") <= SMALL_GROUP).select("signature", "doc_id", "about")
+    other = small.select("signature", F.col("doc_id").alias("b"), F.col("about").alias("about_b"))
     pairs = (small.join(other, "signature")
-             .where("doc_id < b and 4 * size >= 3 * size_b and 4 * size_b >= 3 * size")
+             .where((F.col("doc_id") < F.col("b")) & _may_be_linked(F.col("about"), F.col("about_b")))
              .select(F.col("doc_id").alias("a"), "b"))
-    largest = large.groupBy("doc_id", "size", "component").agg(
-        F.max_by("signature", F.struct("members", "signature")).alias("signature"))
-    links = save_step(_links(pairs.unionByName(_leader_pairs(largest, _leaders(large))).distinct(), texts), "links")
-    members = large.select(F.col("signature").alias("group"), F.col("doc_id").alias("node"), "size")
-    component = linked_in_groups(members, links, 75, lambda pairs: _links(pairs, texts))
+    largest = large.groupBy("doc_id").agg(
+        F.max_by("signature", F.struct("members", "signature")).alias("signature"), F.first("about").alias("about"))
+    pairs = save_step(pairs.unionByName(_leader_pairs(largest, _leaders(large))).distinct(), "candidate-pairs")
+    links = save_step(_links(pairs, texts), "links")
+    members = large.select(F.col("signature").alias("group"), F.col("doc_id").alias("node"), "about")
+    component = linked_in_groups(members, links, _may_be_linked, lambda pairs: _links(pairs, texts))
     found = (member.join(component.withColumnRenamed("node", "first"), "first", "left")
              .select("doc_id", F.coalesce("component", "first").alias("component_id")).distinct())
     return (sets.select("doc_id", "n_shingles").join(found, "doc_id", "left")
