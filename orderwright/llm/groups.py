@@ -19,7 +19,7 @@ def linked_in_groups(members: DataFrame, links: DataFrame, near: Callable[[Colum
     gets the pairs (a, b) left and returns those that are linked. No link is lost: a pair is left out only where
     both nodes are in one component by then. In each round some leaders of every group that still
     holds several components meet all its other members, and then leave it. Their number grows
-    fourfold with each round, up to all members, so a family of copies is joined by its first
+    sixteenfold with each round, up to all members, so a family of copies is joined by its first
     leaders, and rounds grow with the logarithm of the largest group.
 
     Returns ``node, component`` for each node that has a link.
@@ -48,4 +48,4 @@ def linked_in_groups(members: DataFrame, links: DataFrame, near: Callable[[Colum
         if not more.isEmpty():
             links = links.unionByName(more)
             component = connected_components(links)
-        members, leading = members.where("not leads").select("group", "node", "about"), 4 * leading
+        members, leading = members.where("not leads").select("group", "node", "about"), 16 * leading
