@@ -45,6 +45,9 @@ STATUS_COUNTS_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
+# Export files are small and many: a micro-batch for each would cost more than the work in it.
+INGEST_BYTES = 256 << 20
+
 # A state store that keeps per-order state on local disk instead of the executor heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -226,11 +229,16 @@ def status_counts_per_day(spark: SparkSession, out: str, delay: str = "7 days")
 # --- export files --------------------------------------------------------------------
 
 def run_export_ingest(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                      max_files: int | None = 1) -> None:
-    """Ingest arriving export files: valid lines and quarantined records per micro-batch."""
+                      max_files: int | None = None) -> None:
+    """Ingest arriving export files: valid lines and quarantined records per micro-batch.
+
+    A micro-batch takes the files that have arrived, oldest first, up to INGEST_BYTES or ``max_files``.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(INGEST_BYTES))
     files = reader.load(landing)
     lines = ef.whole_files_to_lines(files.select("path", "content"))
 

@@ -55,3 +55,14 @@ def test_status_counts_do_not_depend_on_arrival(spark, odd, pieces, tmp_path):
         jobs.run_status_counts(spark, landing, checkpoint, out, max_files=1)
         found.append(rows(jobs.status_counts_per_day(spark, out)))
     assert found[0] == found[1] == found[2] != []
+
+
+def test_export_files_that_arrived_together_share_a_micro_batch(spark, tmp_path):
+    landing, checkpoint, out = (tmp_path / n for n in "lco")
+    landing.mkdir()
+    for names in (["a", "b", "c", "d"], ["e"]):
+        for name in names:
+            (landing / f"{name}.csv").write_text(f"no order line {name}\n")  # made up for the test
+        jobs.run_export_ingest(spark, str(landing), str(checkpoint), str(out))
+    records = spark.read.parquet(str(out / "quarantine"))
+    assert {r.batch_id: r.n for r in records.groupBy("batch_id").agg(F.count("*").alias("n")).collect()} == {0: 4, 1: 1}
