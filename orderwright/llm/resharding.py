@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwright.llm.tables import read_table
-from orderwright.session import save_step
+from orderwright.session import new_job_folder, save_step
 
 SHARDS = 16
 BLOCK_ROWS = 100_000
@@ -134,33 +134,51 @@ def _number(rows: DataFrame) -> DataFrame:
             .withColumn("slot", (F.col("first") + F.col("nth")).cast("long")).drop("first", "nth", "block"))
 
 
-def rewrite_affected_files(spark: SparkSession, stored: str, moves: DataFrame, target: str) -> DataFrame:
+def rewrite_affected_files(spark: SparkSession, stored: str, moves: DataFrame, target: str,
+                           key: str = "doc_id", schema: str | None = None) -> DataFrame:
     """Write the Parquet files that change when rows move, and list the old files that stay valid.
 
-    ``stored`` holds folders shard=0, shard=1, ...; ``moves`` has doc_id and shard, once for each
-    document. Only files that lose a row are read back and written anew below ``target``, in the same
-    layout. Returns the paths of the other files. Nothing in ``stored`` is changed.
+    ``stored`` holds folders shard=0, shard=1, ...; ``moves`` has the key and shard, once for each
+    row. Only files that lose a row are read back and written anew below ``target``, in the same
+    layout. Returns the paths of the other files. Nothing in ``stored`` is changed. Name the ``schema``
+    where it may hold no file to take it from.
     """
-    rows = spark.read.parquet(stored).withColumnRenamed("shard", "old_shard")
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(stored).withColumnRenamed("shard", "old_shard")
     rows = rows.select("*", F.col("_metadata.file_path").alias("path"))
-    moved = rows.select("doc_id", "old_shard", "path").join(moves.select("doc_id", "shard"), "doc_id")
+    moved = rows.select(key, "old_shard", "path").join(moves.select(key, "shard"), key)
     changed = moved.where("shard != old_shard").select("path").distinct()
     changed = save_step(changed, "changed-files")
-    (rows.join(changed, "path", "left_semi").join(moves.select("doc_id", "shard"), "doc_id")
-     .drop("old_shard", "path").write.partitionBy("shard").parquet(target))
+    (rows.join(changed, "path", "left_semi").join(moves.select(key, "shard"), key)
+     .drop("old_shard", "path").write.partitionBy("shard").option("compression", "zstd").parquet(target))
     return rows.select("path").distinct().join(changed, "path", "left_anti")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread documents filed by source over 16 shards of nearly equal bytes.
 
-    A null text has no bytes; every row takes one more. Returns the size, checksum, new shard and
-    slot of each document, and the shard its source was filed under.
+    The documents are stored in a folder for each shard, and the files that lose a row are written anew.
+    A null text has no bytes; every row takes one more. Returns the size, checksum and new shard of each
+    document as the files then hold them, its slot, and the shard its source was filed under.
     """
-    text = F.coalesce("text", F.lit(""))
+    folder = new_job_folder(spark, "resharded-documents")
+    stored, target = f"{folder}/filed", f"{folder}/resharded"
     filed = F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(SHARDS)).cast("int")
-    rows = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), filed.alias("old_shard"))
-    return reshard(rows).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                                F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    # Ids of documents may repeat or be missing, so each stored row has a number of its own.
+    (read_table(spark, data_dir, "documents")
+     .select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"), filed.alias("shard"))
+     .write.partitionBy("shard").option("compression", "zstd").parquet(stored))
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    schema = "doc_id long, text string, row_id long, shard int"
+    rows = spark.read.schema(schema).parquet(stored)
+    moves = save_step(reshard(rows.select("doc_id", "row_id", size, F.col("shard").alias("old_shard"))), "moves")
+    unchanged = rewrite_affected_files(spark, stored, moves, target, "row_id", schema)
+    same = [r.path for r in unchanged.collect()]  # names of files only
+    held = spark.read.schema(schema).parquet(target)
+    if same:
+        held = held.unionByName(spark.read.schema(schema).option("basePath", stored).parquet(*same))
+    return held.select("row_id", "shard", size, F.crc32(text).alias("text_crc32")).join(
+        moves.select("row_id", "doc_id", "slot", "old_shard"), "row_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")

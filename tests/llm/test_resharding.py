@@ -1,10 +1,13 @@
 import random
+from glob import glob
 from itertools import product
+from zlib import crc32
 
 import pytest
 
 from orderwright.llm.resharding import (balanced_shards, min_cost_transfers, reshard,
                                         rewrite_affected_files)
+from orderwright.session import shared_root
 
 
 def test_transfers_cost_least():
@@ -35,6 +38,21 @@ def test_shards_of_documents(spark, odd):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+def test_documents_are_moved_between_files(spark, tmp_path):
+    docs = spark.range(400).selectExpr("nullif(id div 2, 7) as doc_id", "repeat('é', cast(id % 50 as int)) as text",
+                                       "concat('source', id % 3) as source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(glob(f"{shared_root(spark)}/orderwright/resharded-documents-*"))
+    rows = balanced_shards(spark, str(tmp_path)).collect()
+    folder, = set(glob(f"{shared_root(spark)}/orderwright/resharded-documents-*")) - before
+    held = spark.read.parquet(f"{folder}/resharded").collect()
+    assert len(rows) == len(held) == 400
+    assert (sorted((r.shard, r.doc_id or -1, r.size, r.text_crc32) for r in rows)
+            == sorted((r.shard, r.doc_id or -1, len(r.text.encode()) + 1, crc32(r.text.encode())) for r in held))
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert balanced_shards(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, 5, 1, 0), (3, 5, 1, 0), (3, 5, 1, 0), (4, 5, 1, 0)],
                                  "doc_id long, size long, old_shard int, bytes int")
