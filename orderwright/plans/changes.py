@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderwright.operators import feed
 from orderwright.operators.merge import merge_assign, merge_sync, upsert
@@ -66,6 +66,7 @@ def merge_assign_refund(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sync_full_source(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Synchronise a two-order sample with the whole order table as source."""
-    orders = order_table(spark, data_dir)
-    sample = random_rows(orders, 2, seed=seed, key=ORDER_KEY)
+    orders = save_step(order_table(spark, data_dir), "orders")
+    # Two rows go to every task, so the whole table is neither moved nor sorted to find matches.
+    sample = F.broadcast(random_rows(orders, 2, seed=seed, key=ORDER_KEY))
     return merge_sync(sample, orders, ORDER_KEY, null_keys=ORDER_NULL_KEYS)

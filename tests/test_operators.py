@@ -272,6 +272,14 @@ def test_failed_merge_leaves_the_versioned_table_unchanged(spark, tmp_path):
     assert rows_of(snap.snapshot_latest(spark, root)) == [(1, "a"), (2, "b")]
 
 
+def test_only_matching_source_rows_are_counted(spark, capsys):
+    target, source = (spark.range(n).withColumn("v", F.lit("x")) for n in (2, 1000))
+    mg.merge_sync(target, source, "id", null_keys=False).explain("formatted")
+    plan = capsys.readouterr().out
+    tree = plan[:plan.index("(1) ")]
+    assert 0 < tree.index("HashAggregate") < tree.index("LeftSemi" if "LeftSemi" in tree else "SortMergeJoin")
+
+
 @pytest.mark.parametrize("change", [mg.merge_sync, mg.upsert])
 def test_repeated_source_rows_conflict_only_where_a_target_row_matches(spark, change):
     target = spark.createDataFrame([(1, "old"), (2, "old"), (None, "old")], "k int, v string")
