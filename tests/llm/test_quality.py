@@ -1,44 +1,64 @@
-import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from math import isclose, log2
 
-import numpy as np
+import pytest
 
-from orderwright.llm.quality import SYMBOLS, keep_good_documents, kneser_ney, score_quality
+from orderwright.llm import quality
+from orderwright.llm.quality import keep_good_documents, pair_counts, perplexity, score_quality
 
 
-def test_probabilities():
-    pick = np.random.default_rng(1)
-    counts = np.zeros(SYMBOLS**4, np.int64)
-    np.add.at(counts, pick.integers(0, 40, 5000) * 64**3 + pick.integers(0, 9, 5000) * 4096
-              + pick.integers(0, 9, 5000) * 64 + pick.integers(0, 9, 5000), 1)
-    p = 2.0 ** -kneser_ney(counts).astype(float)
-    assert np.allclose(p.reshape(-1, SYMBOLS).sum(1), 1, atol=1e-4)
-    # One n-gram by the textbook formula, with continuation counts taken from sets.
-    grams = {tuple(int(code) >> s & 63 for s in (18, 12, 6, 0)): int(counts[code]) for code in np.flatnonzero(counts)}
+@pytest.mark.parametrize("frequent", [1, 40, 1 << 20])
+def test_probabilities(spark, monkeypatch, frequent):
+    """Every text's bits by the textbook formula, whether its words and pairs are joined or sent to all tasks."""
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    pick = random.Random(1)
+    words = [f"w{i}" for i in range(40)]
+    prose = lambda k: " ".join(pick.choices(words, [1 / (i + 1) for i in range(40)], k=k))
+    known = [prose(pick.randint(1, 60)) for _ in range(40)]
+    asked = known[:5] + known[:1] + [prose(30), "new words w1 w2", "w39", "W1 w1"]
+    n = Counter(pair for text in known for pair in zip([None, *text.split()], [*text.split(), None]))
+    kinds = Counter(word for _, word in n)
 
-    def textbook(gram):
-        if not gram:
-            return 1 / SYMBOLS
-        level = Counter()
-        for g, n in grams.items():
-            level[g] = n
-        for _ in range(4 - len(gram)):
-            level = Counter(g[1:] for g in level)
-        n = Counter(level.values())
-        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
-        clip = lambda x, high: min(max(x, 0.1), high)
-        d = [0, clip(1 - 2 * y * n[2] / max(n[1], 1), 0.95), clip(2 - 3 * y * n[3] / max(n[2], 1), 1.9),
-             clip(3 - 4 * y * n[4] / max(n[3], 1), 2.9)]
-        after = [c for g, c in level.items() if g[:-1] == gram[:-1]]
-        if not after:
-            return textbook(gram[1:])
-        c = level[gram]
-        return (c - d[min(c, 3)]) / sum(after) + sum(d[min(x, 3)] for x in after) / sum(after) * textbook(gram[1:])
+    def discounts(counts):
+        c = Counter(counts.values())
+        y = c[1] / (c[1] + 2 * c[2]) if c[1] else 0.5
+        d = [k - (k + 1) * y * c[k + 1] / max(c[k], 1) for k in (1, 2, 3)]
+        return [min(max(x, 0.1), high) for x, high in zip(d, (0.95, 1.9, 2.9))]
 
-    for gram in [*list(grams)[:5], (1, 2, 3, 50), (60, 1, 1, 1)]:
-        code = sum(s << shift for s, shift in zip(gram, (18, 12, 6, 0)))
-        assert math.isclose(p[code], textbook(gram), rel_tol=1e-3)
+    d1, d2 = discounts(kinds), discounts(n)
+    spare = sum(d1[min(k, 3) - 1] for k in kinds.values()) / len(n)
+    after = defaultdict(list)
+    for (before, _), k in n.items():
+        after[before].append(k)
+
+    def chance(before, word):
+        alone = (kinds[word] - d1[min(kinds[word], 3) - 1] if word in kinds else 0) / len(n) + spare / (len(kinds) + 1)
+        if before not in after:
+            return alone
+        k, total = n[before, word], sum(after[before])
+        return ((k - d2[min(k, 3) - 1] if k else 0) + sum(d2[min(x, 3) - 1] for x in after[before]) * alone) / total
+
+    for before in [None, "w1", "w30", "new"]:
+        assert isclose(sum(chance(before, word) for word in [*kinds, "new"]), 1)
+    pairs = pair_counts(spark.createDataFrame([(x,) for x in known], "text string"))
+    docs = spark.createDataFrame([(x,) for x in [*asked, "", " ", None]], "text string")
+    found = sorted((r.n_words, r.bits) for r in perplexity(docs, pairs).collect())
+    right = sorted((len(x.split()) + 1, -sum(log2(chance(*pair)) for pair in zip([None, *x.split()], [*x.split(), None])))
+                   for x in set(asked))
+    assert len(found) == len(right)
+    assert all(a[0] == b[0] and isclose(a[1], b[1], rel_tol=1e-4) for a, b in zip(found, right))
+
+
+def test_shuffled_words(spark):
+    """Real words in an order that no trusted text has are junk."""
+    pick = random.Random(2)
+    order = [f"word{i}" for i in range(200)]
+    prose = lambda: " ".join(order[(at + i) % 200] for at in [pick.randrange(200)] for i in range(100))
+    docs = spark.createDataFrame([(i, prose(), "en") for i in range(60)]
+                                 + [(60, " ".join(pick.sample(order, 100)), "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+    assert {r.doc_id for r in score_quality(docs, labels).collect() if not r.kept} == {60}
 
 
 def test_labelled_documents(spark, sf01):
