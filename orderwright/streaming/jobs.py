@@ -102,7 +102,7 @@ def rolled_order_table(spark: SparkSession, out: str) -> DataFrame:
 
 def save_rolled_orders(spark: SparkSession, out: str, root: str) -> DataFrame:
     """The same, folded into the versioned table at ``root``."""
-    return fold_batches(spark.createDataFrame([], ORDER_SCHEMA), out, root, ORDER_KEY, _latest_emissions)
+    return fold_batches(spark.createDataFrame([], ORDER_SCHEMA), out, root, ORDER_KEY, _latest_emissions, whole=True)
 
 
 def _view(base: DataFrame, out: str, rebuild: Rebuild) -> DataFrame:
@@ -131,6 +131,7 @@ def _parts(batch: DataFrame) -> DataFrame:
 
 def _export_orders(parts: DataFrame) -> DataFrame:
     """One order row per order and export, whatever micro-batches its lines came in."""
+    parts = parts.withColumn(ORDER_KEY_LINE, F.col(ORDER_KEY))  # a fold has dealt them by that column
     return finish_orders(combine_rollups(parts, (ORDER_KEY_LINE, EXPORT_TIME)), keep=[EXPORT_TIME])
 
 

@@ -10,8 +10,8 @@ from orderwright.plans import changes, dimensions
 from orderwright.plans.cleaning import order_table
 from orderwright.schemas import ORDER_COLUMNS
 from orderwright.sources import snapshots as snap
-from orderwright.sources.tables import read_order_updates
-from orderwright.streaming import jobs
+from orderwright.sources.tables import read_order_lines, read_order_updates
+from orderwright.streaming import jobs, tables
 
 
 def rows(df, columns=None):
@@ -25,7 +25,25 @@ def pieces(spark, odd):
     return [updates.where(F.pmod(F.xxhash64("orderItemId", "status"), F.lit(6)) == i) for i in range(6)]
 
 
-def test_exports_in_pieces_give_the_batch_tables_and_fold_once(spark, odd, pieces, tmp_path):
+def test_large_folds_take_more_tasks_and_only_new_batches(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", 300)
+    landing, checkpoint, out, root = (str(tmp_path / n) for n in "lcor")
+    lines, columns = read_order_lines(spark, odd), [c for c in ORDER_COLUMNS if c != "purchase_order_id"]
+    expected, asked = rows(order_table(spark, odd), columns), []
+    rebuild = jobs._latest_emissions
+    monkeypatch.setattr(jobs, "_latest_emissions", lambda mine, new: asked.append(new) or rebuild(mine, new))
+    for i in range(2):
+        lines.where(F.pmod(F.xxhash64("orderItemId"), F.lit(2)) == i).coalesce(1).write.parquet(f"{landing}/part={i}")
+        jobs.run_order_rollup(spark, landing, checkpoint, out)
+        saved = jobs.save_rolled_orders(spark, out, root)
+    assert rows(saved, columns) == expected == rows(jobs.rolled_order_table(spark, out), columns)
+    assert [{r.batch_id for r in new.collect()} for new in asked[:2]] == [{0}, {1}]
+    assert asked[1].rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("rows_a_task", [tables.ROWS_A_TASK, 500])
+def test_exports_in_pieces_give_the_batch_tables_and_fold_once(spark, odd, pieces, tmp_path, monkeypatch, rows_a_task):
+    monkeypatch.setattr(tables, "ROWS_A_TASK", rows_a_task)
     landing, checkpoint, out, orders_root, dim_root = (str(tmp_path / n) for n in "lcopd")
     orders = order_table(spark, odd)
     initial = scd.scd2_init(orders)
