@@ -230,7 +230,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     pairs = save_step(pairs.unionByName(_leader_pairs(largest, _leaders(large))).distinct(), "candidate-pairs")
     links = save_step(_links(pairs, texts), "links")
     members = large.select(F.col("signature").alias("group"), F.col("doc_id").alias("node"), "about")
-    component = linked_in_groups(members, links, _may_be_linked, lambda pairs: _links(pairs, texts))
+    component = linked_in_groups(members, links, _may_be_linked, lambda pairs: _links(pairs, texts), growth=256)
     found = (member.join(component.withColumnRenamed("node", "first"), "first", "left")
              .select("doc_id", F.coalesce("component", "first").alias("component_id")).distinct())
     return (sets.select("doc_id", "n_shingles").join(found, "doc_id", "left")
